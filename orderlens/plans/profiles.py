@@ -89,9 +89,9 @@ def _column_profile_sql() -> str:
         name = "timestamp" if c == "exported_at" else t.simpleString()
         if name in ("bigint", "double"):
             x = f"CAST({c} AS DOUBLE)"
-            stats = f"CAST(sum(CAST({x} AS DECIMAL(38,6))) AS DOUBLE) / nullif(count({c}), 0), CASE WHEN count({c}) > 1 THEN stddev_samp({x}) END, min({x}), max({x})"
+            stats = f"CAST(sum(CAST({x} AS DECIMAL(38,6))) AS DOUBLE) / nullif(count({c}), 0) AS mean, CASE WHEN count({c}) > 1 THEN stddev_samp({x}) END AS std, min({x}) AS min, max({x}) AS max"
         else:
-            stats = "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)"
+            stats = "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS max"
         parts.append(
             f"SELECT '{c}' AS column_name, {i + 1} AS position, '{name}' AS data_type, count_if({c} IS NULL) AS null_count, "
             f"count_if({c} IS NULL) * 100.0 / nullif(count(*), 0) AS null_percent, {stats}, count(*) AS row_count, "
