@@ -330,13 +330,13 @@ class CleanedLines:
         return spark.createDataFrame([row], schema)
 
 
-def typed_lines(raw: DataFrame, status_map, dedupe_keys: Sequence[str] | None = None) -> DataFrame:
-    """Deduplicated lines with parsed dates, quantities, flags, standardized text and
-    status groups; amounts parsed but not yet filled or capped."""
-    deduped = remove_duplicates(raw, dedupe_keys)
-    typed = deduped.withColumns(
+def type_lines(rows: DataFrame, status_map) -> DataFrame:
+    """Row-local cleaning: parsed dates, quantities, flags, standardized text and status
+    groups; amounts parsed but not yet filled or capped. Needs no other row, so batch
+    and streaming jobs share it."""
+    typed = rows.withColumns(
         {
-            "_category_missing": F.col("category").isNull() if "category" in deduped.columns else F.lit(True),
+            "_category_missing": F.col("category").isNull() if "category" in rows.columns else F.lit(True),
             "order_date": parse_order_date("order_date"),
             "qty": parse_quantity("qty"),
             "amount": parse_decimal("amount"),
@@ -347,6 +347,20 @@ def typed_lines(raw: DataFrame, status_map, dedupe_keys: Sequence[str] | None =
     return status_groups(typed, status_map)
 
 
+def typed_lines(raw: DataFrame, status_map, dedupe_keys: Sequence[str] | None = None) -> DataFrame:
+    """Deduplicated, row-locally cleaned lines."""
+    return type_lines(remove_duplicates(raw, dedupe_keys), status_map)
+
+
+def finish_lines(typed: DataFrame, brackets: Sequence[Bracket], fill: float | None, cap: float | None) -> DataFrame:
+    """Fills missing amounts with `fill`, caps them at `cap`, and derives the line
+    value and revenue bracket; both settings are literals in one projection."""
+    amount = F.coalesce(F.col("amount"), F.lit(fill)) if fill is not None else F.col("amount")
+    lines = typed.withColumn("amount", cap_expression(amount, cap))
+    lines = add_total_value(lines)
+    return lines.withColumn("revenue_category", bracket_label(brackets, "amount"))
+
+
 def clean_order_lines(
     raw: DataFrame,
     status_map: DataFrame | Mapping[str, str],
@@ -394,10 +408,7 @@ def clean_order_lines(
     finally:
         typed.unpersist()
 
-    amount = F.coalesce(F.col("amount"), F.lit(median)) if median is not None else F.col("amount")
-    lines = typed.withColumn("amount", cap_expression(amount, cap))
-    lines = add_total_value(lines)
-    lines = lines.withColumn("revenue_category", bracket_label(bracket_list, "amount"))
+    lines = finish_lines(typed, bracket_list, median, cap)
     if rows and (one["_no_category"] == rows or "category" in dropped) and "sku" in lines.columns:
         lines = add_category_from_sku(lines)
     keep = [c for c in columns if c in lines.columns and c not in dropped]

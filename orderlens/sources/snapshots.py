@@ -43,9 +43,19 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def _all_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of every snapshot folder, finished or not."""
+    fs, root, _ = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    return sorted(int(m.group(1)) for st in fs.listStatus(root) if (m := _NAME.match(st.getPath().getName())))
+
+
 def write_next(df: DataFrame, table_dir: str) -> str:
+    """Writes `df` as the next snapshot, numbered after every existing folder, so a
+    folder left half-written by a stopped merge is skipped rather than reused."""
     spark = df.sparkSession
-    found = committed_snapshots(spark, table_dir)
+    found = _all_snapshots(spark, table_dir)
     nxt = (found[-1] + 1) if found else 1
     path = f"{table_dir.rstrip('/')}/snapshot-{nxt:08d}"
     df.write.mode("errorifexists").parquet(path)

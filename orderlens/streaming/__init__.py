@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over export files as they land in a folder."""
