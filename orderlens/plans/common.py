@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from orderlens.operators.cleaning import EXPORT_ROW_KEY, CleanedLines, clean_order_lines
 from orderlens.sources.raw import read_raw_order_lines
@@ -26,3 +30,26 @@ def cleaned(spark: SparkSession, base_dir: str) -> CleanedLines:
 
 def cleaned_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned(spark, base_dir).lines
+
+
+def to_long(section: str, df: DataFrame, key: str | None, measures: Sequence[str], rank: str | None = None) -> DataFrame:
+    """A small result in long form (section, key, rank, metric, value, text): numeric
+    measures in `value`, text measures in `text`, so results of any shape stack."""
+    k = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    r = F.col(rank).cast("int") if rank else F.lit(None).cast("int")
+    cells = []
+    for m in measures:
+        numeric = isinstance(df.schema[m].dataType, NumericType)
+        value = F.col(m).cast("double") if numeric else F.lit(None).cast("double")
+        text = F.lit(None).cast("string") if numeric else F.col(m).cast("string")
+        cells.append(F.struct(F.lit(m).alias("metric"), value.alias("value"), text.alias("text")))
+    return df.select(F.lit(section).alias("section"), k.alias("key"), r.alias("rank"), F.explode(F.array(*cells)).alias("m")).select(
+        "section", "key", "rank", "m.metric", "m.value", "m.text"
+    )
+
+
+def stack(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -19,7 +19,7 @@ from orderlens.operators import breakdowns, distributions, kpis, ranking, trends
 from orderlens.operators.cleaning import CLEANED_COLUMNS, delivered_only
 from orderlens.operators.filters import Slice, apply_slice, date_bounds as bounds_of, filter_options as options_of, preview_rows as preview_of
 from orderlens.plans.cleaned_sql import CLEANED_LINES_SQL as _W
-from orderlens.plans.common import cleaned_lines
+from orderlens.plans.common import cleaned_lines, stack, to_long
 from orderlens.sources.cleaned_store import export_csv, reload_cleaned
 from orderlens.sources.tables import scratch_dir
 
@@ -105,26 +105,17 @@ EXPORT_FILTERED_CSV_SQL = _W + "SELECT * FROM cleaned"
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, **slice_args) -> DataFrame:
     """Every panel of the dashboard for one slice, in long form
-    (panel, key, rank, metric, value). The slice is persisted once and shared."""
+    (panel, key, rank, metric, value, text). The slice is persisted once and shared."""
     sliced = _slice(spark, base_dir, **slice_args).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def long(panel: str, df: DataFrame, key: str | None, measures: list[str], rank: str | None = None) -> DataFrame:
-        k = F.col(key).cast("string") if key else F.lit(None).cast("string")
-        r = F.col(rank).cast("int") if rank else F.lit(None).cast("int")
-        stacked = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in measures]))
-        return df.select(F.lit(panel).alias("panel"), k.alias("key"), r.alias("rank"), stacked.alias("m")).select("panel", "key", "rank", "m.metric", "m.value")
-
     panels = [
-        long("kpis", kpis.slice_kpis(sliced), None, ["total_revenue", "total_orders", "avg_order_value", "delivery_rate", "unique_products", "unique_states", "unique_cities"]),
-        long("monthly_trend", trends.monthly_trend(sliced), "period", ["total_revenue", "avg_order_value", "order_count"]),
-        long("top_products", ranking.top_by_revenue(sliced, "sku", 10), "sku", ["total_revenue"], "rank"),
-        long("category_share", ranking.category_share(sliced, 8), "category", ["total_revenue", "share_percent"], "rank"),
-        long("top_states", ranking.top_states(sliced, 10), "ship_state", ["total_revenue", "avg_order_value", "order_count"], "rank"),
-        long("status_mix", breakdowns.status_distribution(sliced), "status_group", ["lines", "percent"], "rank"),
-        long("weekday_sales", trends.weekday_sales(sliced), "day_of_week", ["total_revenue", "avg_order_value", "order_count"], "weekday_number"),
-        long("price_histogram", distributions.price_histogram(sliced), "bin", ["bin_start", "bin_end", "lines", "mean_amount", "median_amount"], "bin"),
+        to_long("kpis", kpis.slice_kpis(sliced), None, ["total_revenue", "total_orders", "avg_order_value", "delivery_rate", "unique_products", "unique_states", "unique_cities"]),
+        to_long("monthly_trend", trends.monthly_trend(sliced), "period", ["total_revenue", "avg_order_value", "order_count"]),
+        to_long("top_products", ranking.top_by_revenue(sliced, "sku", 10), "sku", ["total_revenue"], "rank"),
+        to_long("category_share", ranking.category_share(sliced, 8), "category", ["total_revenue", "share_percent"], "rank"),
+        to_long("top_states", ranking.top_states(sliced, 10), "ship_state", ["total_revenue", "avg_order_value", "order_count"], "rank"),
+        to_long("status_mix", breakdowns.status_distribution(sliced), "status_group", ["lines", "percent"], "rank"),
+        to_long("weekday_sales", trends.weekday_sales(sliced), "day_of_week", ["total_revenue", "avg_order_value", "order_count"], "weekday_number"),
+        to_long("price_histogram", distributions.price_histogram(sliced), "bin", ["bin_start", "bin_end", "lines", "mean_amount", "median_amount"], "bin"),
     ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out
+    return stack(panels).withColumnRenamed("section", "panel")
