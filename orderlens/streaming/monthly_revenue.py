@@ -2,41 +2,36 @@
 version.
 
 A re-export can change a line's status long after the line was first counted, so a
-plain streaming sum would count it twice. State is kept per line_index instead:
-the version counted so far. When a newer version arrives, the state operator emits
-two change rows, one taking the old version's contribution out of its month and one
-adding the new version's. Change rows are appended by the exactly-once file sink
-and the monthly table is their sum. Money travels as whole micro-units (amount *
-10^6 as BIGINT), so retractions cancel exactly.
-
-The per-line state is the only thing grouped by key, and a key's group holds just
-that line's versions within one micro-batch, so hot SKUs or states never meet in one
-task. With millions of lines per day, use the RocksDB state store provider.
+plain streaming sum would count it twice. A streaming aggregation keyed by
+line_index keeps every version of a line in the state store (a line has only a
+handful), each tagged with the time of the micro-batch that brought it. The rows it
+updates in a batch go to `foreachBatch`, where the version counted before is the best
+one that arrived earlier; when the best version changed, two change rows are written,
+one taking the old contribution out of its month and one adding the new. Everything
+runs inside the JVM with built-in expressions. A replayed batch has the same batch
+time and state, so it rewrites its change folder with identical rows. Money travels
+as whole micro-units (amount * 10^6 as BIGINT), so retractions cancel exactly, and
+the monthly table is the sum of all change rows.
+
+Only the per-line state is keyed, so hot SKUs or states never meet in one task.
+With millions of lines per day, use the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions.parsing import parse_decimal, parse_order_date
 from orderlens.functions.text import standardize_text
 from orderlens.operators.cleaning import DELIVERED, status_groups
 from orderlens.streaming.exports import AVAILABLE_NOW, checkpoint_location, read_export_stream
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MICROS = 1_000_000
 
-CHANGE_SCHEMA = "period STRING, delivered_micros BIGINT, delivered_lines BIGINT, all_lines BIGINT"
-STATE_SCHEMA = "exported_us BIGINT, has_status BOOLEAN, status STRING, order_id STRING, period STRING, delivered BOOLEAN, micros BIGINT"
 
 
 def line_facts(rows: DataFrame, status_map) -> DataFrame:
@@ -57,44 +52,44 @@ def line_facts(rows: DataFrame, status_map) -> DataFrame:
     )
 
 
-def _version_key(r) -> tuple:
+VERSION_FIELDS = ("exported_us", "has_status", "status", "order_id", "period", "delivered", "micros")
+
+
+def line_versions(rows: DataFrame, status_map) -> DataFrame:
+    """Streaming aggregation: every version of each line seen so far, with its arrival."""
+    facts = line_facts(rows, status_map).withColumns({"order_id": F.coalesce("order_id", F.lit("")), "arrived": F.current_timestamp()})
+    version = F.struct(*VERSION_FIELDS, "arrived")
+    return facts.groupBy("line_index").agg(F.collect_set(version).alias("versions"))
+
+
+def _best(versions: Column) -> Column:
     # Greatest export time, then greatest status (NULL lowest), then order id.
-    return (int(r["exported_us"]), bool(r["has_status"]), r["status"], r["order_id"] or "")
-
-
-def _contribution(r, sign: int) -> dict:
-    delivered = bool(r["delivered"])
-    return {
-        "period": r["period"],
-        "delivered_micros": sign * int(r["micros"]) if delivered else 0,
-        "delivered_lines": sign if delivered else 0,
-        "all_lines": sign,
-    }
-
-
-def track_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one line: keep the newest version seen and emit the change in its contribution."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    best = max((row for _, row in frame.iterrows()), key=_version_key)
-    changes = []
-    if state.exists:
-        old = dict(zip(("exported_us", "has_status", "status", "order_id", "period", "delivered", "micros"), state.get))
-        if _version_key(old) >= _version_key(best):
-            return
-        changes.append(_contribution(old, -1))
-    changes.append(_contribution(best, 1))
-    state.update(tuple(best[c] for c in ("exported_us", "has_status", "status", "order_id", "period", "delivered", "micros")))
-    yield pd.DataFrame(changes, columns=["period", "delivered_micros", "delivered_lines", "all_lines"])
-
-
-def monthly_changes(rows: DataFrame, status_map) -> DataFrame:
-    """Streaming change rows of the monthly figures, one pair per replaced version."""
-    return (
-        line_facts(rows, status_map)
-        .groupBy("line_index")
-        .applyInPandasWithState(track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return F.array_max(F.transform(versions, lambda v: F.struct(*[v[f].alias(f) for f in VERSION_FIELDS])))
+
+
+def version_changes(updated: DataFrame) -> DataFrame:
+    """Change rows for lines whose best version moved in the latest batch."""
+    versions = F.col("versions")
+    latest = F.array_max(F.transform(versions, lambda v: v["arrived"]))
+    earlier = F.filter(versions, lambda v: v["arrived"] < latest)
+    pairs = updated.select(_best(earlier).alias("old"), _best(versions).alias("new")).where(
+        F.col("old").isNull() | (F.col("old") != F.col("new"))
     )
 
+    def contribution(v: str, sign: int) -> Column:
+        delivered = F.col(f"{v}.delivered")
+        return F.when(
+            F.col(v).isNotNull(),
+            F.struct(
+                F.col(f"{v}.period").alias("period"),
+                F.when(delivered, F.col(f"{v}.micros") * sign).otherwise(F.lit(0)).cast("bigint").alias("delivered_micros"),
+                F.when(delivered, F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("delivered_lines"),
+                F.lit(sign).cast("bigint").alias("all_lines"),
+            ),
+        )
+
+    return pairs.select(F.explode(F.array_compact(F.array(contribution("old", -1), contribution("new", 1)))).alias("c")).select("c.*")
+
 
 def start_monthly_revenue_stream(
     spark: SparkSession,
@@ -105,12 +100,16 @@ def start_monthly_revenue_stream(
     trigger: Mapping = AVAILABLE_NOW,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Starts the stream that appends monthly change rows to `changes_dir`."""
-    changes = monthly_changes(read_export_stream(spark, landing_dir, max_files_per_trigger), status_map)
+    """Starts the stream that writes each batch's monthly change rows to
+    `changes_dir/batch=<id>`, replacing that folder if the batch is replayed."""
+
+    def write_changes(updated: DataFrame, batch_id: int) -> None:
+        version_changes(updated).write.mode("overwrite").parquet(f"{changes_dir.rstrip('/')}/batch={batch_id}")
+
+    versions = line_versions(read_export_stream(spark, landing_dir, max_files_per_trigger), status_map)
     return (
-        changes.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", changes_dir)
+        versions.writeStream.outputMode("update")
+        .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint_location(spark, checkpoint_dir, "monthly-revenue"))
         .trigger(**trigger)
         .start()
