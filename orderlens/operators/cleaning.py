@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import parse_decimal, parse_flag, parse_order_date, parse_quantity
-from orderlens.functions.quantiles import exact_quantiles
+from orderlens.functions.quantiles import exact_quantiles, interpolate, order_statistics, quantile_ranks
 from orderlens.functions.text import UNKNOWN, as_column, standardize_text
 from orderlens.sources.tables import collect_bounded
 
@@ -291,6 +291,35 @@ def remove_outliers_iqr(df: DataFrame, column: str = "amount", multiplier: float
     return df.where(x.between(F.lit(lo), F.lit(hi))).withColumns({"lower_fence": F.lit(lo), "upper_fence": F.lit(hi)})
 
 
+def median_and_filled_quantile(
+    df: DataFrame, column: str, rows: int, n: int, lo: float | None, hi: float | None, p: float
+) -> tuple[float | None, float | None]:
+    """The exact median of a column's values and the exact p-quantile of the column
+    after its NULLs are filled with that median, from one distributed selection.
+
+    With sorted values v, median M and m filled NULLs, the filled column's j-th value
+    is v[j] when v[j] < M, else v[j - m] when v[j - m] > M, else M. So the ranks of the
+    median and, for each j the p-quantile needs, ranks j and j - m are fetched together.
+    """
+    if not n:
+        return None, None
+    m = rows - n
+    a, b, _ = quantile_ranks(n, 0.5)
+    j0, j1, _ = quantile_ranks(rows, p)
+    wanted = {a, b} | {k for j in (j0, j1) for k in (j, j - m) if 0 <= k < n}
+    values = order_statistics(df, {column: sorted(wanted)}, {column: (n, lo, hi)})[column]
+    median = interpolate(values, n, 0.5)
+
+    def filled(j: int) -> float:
+        if j < n and values[j] < median:
+            return values[j]
+        if 0 <= j - m < n and values[j - m] > median:
+            return values[j - m]
+        return median
+
+    return median, interpolate({j0: filled(j0), j1: filled(j1)}, rows, p)
+
+
 # --- the pipeline -------------------------------------------------------------
 
 
@@ -302,12 +331,16 @@ class CleanedLines:
     raw: DataFrame
     brackets: list[Bracket]
     stats: dict = field(default_factory=dict)
+    typed: DataFrame | None = None
 
     def audit(self) -> DataFrame:
         """One-row audit of the run: rows in and out, duplicates, bad values, fill and cap."""
         s = self.stats
         spark = self.lines.sparkSession
         rows_in = self.raw.count()
+        if s["capped_rows"] is None:
+            filled = F.coalesce(F.col("amount"), F.lit(s["amount_median"]))
+            s["capped_rows"] = 0 if s["amount_cap"] is None else self.typed.where(filled > F.lit(s["amount_cap"])).count()
         schema = (
             "rows_in BIGINT, duplicates_removed BIGINT, rows_out BIGINT, invalid_dates BIGINT, "
             "invalid_amounts BIGINT, amount_median DOUBLE, amount_cap DOUBLE, max_amount_before_cap DOUBLE, "
@@ -395,13 +428,7 @@ def clean_order_lines(
         ).first()
         rows = one["_rows"]
         n_amount, amin, amax = one["_amounts"], one["_min"], one["_max"]
-        median = exact_quantiles(typed, [0.5], "amount", ranges={"amount": (n_amount, amin, amax)})["amount"][0]
-        cap = None
-        capped_rows = 0
-        if median is not None:
-            filled = typed.select(F.coalesce(F.col("amount"), F.lit(median)).alias("amount"))
-            cap = exact_quantiles(filled, [cap_percentile], "amount", ranges={"amount": (rows, min(amin, median), max(amax, median))})["amount"][0]
-            capped_rows = filled.where(F.col("amount") > F.lit(cap)).count()
+        median, cap = median_and_filled_quantile(typed, "amount", rows, n_amount, amin, amax, cap_percentile)
         nulls = {c: one[f"_null_{c}"] for c in candidates}
         nulls["amount"] = 0 if median is not None else rows
         dropped = sparse_columns(rows, nulls, sparse_threshold)
@@ -422,13 +449,13 @@ def clean_order_lines(
         "amount_cap": cap,
         "max_amount_before_cap": max(amax, median) if median is not None else None,
         "max_amount_after_cap": min(max(amax, median), cap) if cap is not None else None,
-        "capped_rows": capped_rows,
+        "capped_rows": None,
         "total_units": one["_units"],
         "b2b_rows": one["_b2b"],
         "dropped_columns": dropped,
         "null_counts": nulls,
     }
-    return CleanedLines(lines.select(*keep), raw, bracket_list, stats)
+    return CleanedLines(lines.select(*keep), raw, bracket_list, stats, typed)
 
 
 # Columns that identify one exported row: a line exported again carries a newer

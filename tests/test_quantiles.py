@@ -38,3 +38,18 @@ def test_grouped_quantiles(spark):
     for g in ("a", "b", "c"):
         vals = np.array([v for k, v in rows if k == g], dtype=float)
         assert np.allclose(got[g], np.quantile(vals, [0.5, 0.99]))
+
+
+@pytest.mark.parametrize("nulls", [0, 1, 50, 5_000])
+@pytest.mark.parametrize("p", [0.5, 0.9, 0.99, 1.0])
+def test_median_and_filled_quantile_match_numpy(spark, nulls, p):
+    from orderlens.operators.cleaning import median_and_filled_quantile
+
+    rng = np.random.default_rng(nulls)
+    values = np.concatenate([np.round(rng.exponential(600, 3_000), 2), np.full(1_500, 605.0)])
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)] * nulls, "x DOUBLE")
+    rows = len(values) + nulls
+    median, q = median_and_filled_quantile(df, "x", rows, len(values), float(values.min()), float(values.max()), p)
+    filled = np.concatenate([values, np.full(nulls, np.median(values))])
+    assert median == pytest.approx(np.median(values), abs=1e-9)
+    assert q == pytest.approx(np.quantile(filled, p), abs=1e-9)
