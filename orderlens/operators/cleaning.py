@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_decimal, parse_flag, parse_order_date, parse_quantity
 from orderlens.functions.quantiles import exact_quantiles, interpolate, order_statistics, quantile_ranks
 from orderlens.functions.text import UNKNOWN, as_column, standardize_text
-from orderlens.sources.tables import collect_bounded
+from orderlens.sources.tables import collect_bounded, scratch_dir
 
 # Text columns that are upper-cased, stripped and given UNKNOWN when missing.
 TEXT_DIMENSIONS = (
@@ -403,17 +403,27 @@ def clean_order_lines(
     sparse_threshold: float = 0.5,
     cap_percentile: float = 0.99,
     columns: Sequence[str] = CLEANED_COLUMNS,
+    stage: bool = True,
 ) -> CleanedLines:
     """The cleaning job's transformation, in its fixed order: deduplicate, parse dates,
     fill amounts with the median, fix quantities, standardize text, map status groups,
     drop sparse columns, cap amounts, normalize B2B, derive value and bracket.
 
-    `dedupe_keys` may name columns that are known to identify a row (for exports,
-    line_index with exported_at), which hashes fewer columns; the result is the same.
+    `dedupe_keys` may name columns that are known to identify a row, so that only
+    they are compared. With `stage` the deduplicated, typed lines are written once under
+    the session's checkpoint folder and read back; otherwise they are persisted.
     """
     bracket_list = read_brackets(brackets)
     typed = typed_lines(raw, status_map, dedupe_keys)
-    typed.persist(StorageLevel.MEMORY_AND_DISK)
+    if stage:
+        # Written once to shared storage: later passes and the returned plan read only
+        # the columns they need, nothing is deduplicated twice, and a lost executor
+        # costs a re-read rather than a recomputation.
+        path = scratch_dir(typed.sparkSession, "typed-lines")
+        typed.write.parquet(path)
+        typed = typed.sparkSession.read.parquet(path)
+    else:
+        typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         candidates = [c for c in typed.columns if c not in ("amount", "_category_missing")]
         one = typed.agg(
@@ -433,7 +443,8 @@ def clean_order_lines(
         nulls["amount"] = 0 if median is not None else rows
         dropped = sparse_columns(rows, nulls, sparse_threshold)
     finally:
-        typed.unpersist()
+        if not stage:
+            typed.unpersist()
 
     lines = finish_lines(typed, bracket_list, median, cap)
     if rows and (one["_no_category"] == rows or "category" in dropped) and "sku" in lines.columns:

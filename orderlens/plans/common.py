@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from orderlens.operators.cleaning import EXPORT_ROW_KEY, CleanedLines, clean_order_lines
+from orderlens.operators.cleaning import CleanedLines, clean_order_lines
 from orderlens.sources.raw import read_raw_order_lines
 from orderlens.sources.tables import read_table, table_path
 
@@ -24,7 +24,6 @@ def cleaned(spark: SparkSession, base_dir: str) -> CleanedLines:
         raw_lines(spark, base_dir),
         read_table(spark, base_dir, "status_map"),
         read_table(spark, base_dir, "revenue_brackets"),
-        dedupe_keys=EXPORT_ROW_KEY,
     )
 
 
