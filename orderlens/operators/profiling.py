@@ -1,4 +1,4 @@
-"""Profiles of a table: shape, missing values, duplicates, frequent values, contracts.
+"""Profiles of a table: shape, missing values, duplicates, frequent values, required columns.
 
 Each profile is one aggregate over the table (never a job per column); per-column
 results are unpacked from that single row with `inline`.
