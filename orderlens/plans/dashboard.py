@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,8 +104,9 @@ EXPORT_FILTERED_CSV_SQL = _W + "SELECT * FROM cleaned"
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, **slice_args) -> DataFrame:
     """Every panel of the dashboard for one slice, in long form
-    (panel, key, rank, metric, value, text). The slice is persisted once and shared."""
-    sliced = _slice(spark, base_dir, **slice_args).persist(StorageLevel.MEMORY_AND_DISK)
+    (panel, key, rank, metric, value, text). The cleaned lines are staged once as
+    Parquet, so each panel reads only the columns it needs."""
+    sliced = _slice(spark, base_dir, **slice_args)
 
     panels = [
         to_long("kpis", kpis.slice_kpis(sliced), None, ["total_revenue", "total_orders", "avg_order_value", "delivery_rate", "unique_products", "unique_states", "unique_cities"]),

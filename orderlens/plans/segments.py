@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import forecasting, segmentation
@@ -67,8 +66,7 @@ def product_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, base_dir: str) -> DataFrame:
-    features = segmentation.product_features(cleaned_lines(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    return segmentation.scale_features(features)
+    return segmentation.scale_features(segmentation.product_features(cleaned_lines(spark, base_dir)))
 
 
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
