@@ -67,7 +67,7 @@ def standardize_text(c: str | Column) -> Column:
 
 def snake_case(name: str) -> str:
     """Header normalization: `Sales Channel ` -> `sales_channel`, `ship-city` -> `ship_city`,
-    `Unnamed: 22` -> `unnamed_22`."""
+    `Unnamed: 22` -> `unnamed_22`, `B2B` -> `b2b`, `lineIndex` -> `line_index`."""
     s = re.sub(r"[^0-9a-zA-Z]+", "_", name.strip())
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", s)
+    s = re.sub(r"([a-z])([A-Z])", r"\1_\2", s)
     return s.strip("_").lower()

@@ -1,9 +1,9 @@
 """Integrity manifest of stored data files: base name, size and MD5 digest.
 
-Files are listed with Spark's binary-file source with the content column pruned, so
-listing reads no data. Digests are computed by streaming each file in fixed-size
-chunks inside the executors, so files of any size are covered with bounded memory
-(a whole-file `md5(content)` would be limited to 2 GB per file).
+Files are listed from the file system's metadata (empty files included). Digests are
+computed by streaming each file in fixed-size chunks inside the executors, so files of
+any size are covered with bounded memory (a whole-file `md5(content)` would be limited
+to 2 GB per file).
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Executors need not have this package installed: its task functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,14 +56,28 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(path, size) of every visible file under `path`, recursively (names starting with
+    `.` or `_` excluded, as Spark's readers skip them). File metadata only, listed the
+    way Spark's own file index lists a table; empty files are included."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        parts = p.toUri().getPath()[len(root.toUri().getPath()):].strip("/").split("/")
+        if not any(part.startswith((".", "_")) for part in parts if part):
+            found.append((p.toString(), int(st.getLen())))
+    return found
+
+
 def file_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """One row per visible file (names starting with `.` or `_` excluded) under `path`."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "length")
-        .where(~F.element_at(F.split("path", "/"), -1).rlike(r"^[._]"))
-    )
-    spread = listing.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    """One row per visible file under `path`: base name, size and MD5. Files are read
+    by the executors, spread over the cluster's task slots."""
+    files = list_files(spark, path)
+    listing = spark.createDataFrame(files, "path STRING, length BIGINT")
+    spread = listing.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism)), "path")
     return spread.mapInPandas(_digests, "file_name STRING, size_bytes BIGINT, md5 STRING")

@@ -58,3 +58,5 @@ def test_snake_case_headers():
     assert snake_case("ship-service-level") == "ship_service_level"
     assert snake_case("Unnamed: 22") == "unnamed_22"
     assert snake_case("Order ID") == "order_id"
+    assert snake_case("B2B") == "b2b"
+    assert snake_case("lineIndex") == "line_index"
