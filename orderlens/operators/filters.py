@@ -30,13 +30,24 @@ def _active(value) -> bool:
     return value is not None and value != "" and value != ALL
 
 
+def _as_date(value: dt.date | str) -> dt.date:
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
 def apply_slice(lines: DataFrame, s: Slice | None = None) -> DataFrame:
+    """The lines of a slice. On a table partitioned by order year and month, the date
+    range also bounds those columns, which Spark does not derive from a date test,
+    so only the partitions in range are read."""
     s = s or Slice()
     out = lines
     if s.date_from is not None and s.date_to is not None and "order_date" in lines.columns:
-        lo = F.lit(s.date_from).cast("date")
-        hi = F.lit(s.date_to).cast("date")
-        out = out.where(F.col("order_date").between(lo, hi))
+        lo, hi = _as_date(s.date_from), _as_date(s.date_to)
+        out = out.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
+        if "year" in lines.columns:
+            out = out.where(F.col("year").between(lo.year, hi.year))
+            if "month" in lines.columns:
+                ym = F.col("year") * 12 + F.col("month")
+                out = out.where(ym.between(lo.year * 12 + lo.month, hi.year * 12 + hi.month))
     for column, value in (("status_group", s.status_group), ("category", s.category), ("ship_state", s.state)):
         if _active(value) and column in lines.columns:
             out = out.where(F.col(column) == F.lit(value))

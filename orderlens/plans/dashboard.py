@@ -102,12 +102,9 @@ def export_filtered_csv(spark: SparkSession, base_dir: str, export_date: dt.date
 EXPORT_FILTERED_CSV_SQL = _W + "SELECT * FROM cleaned"
 
 
-def dashboard_refresh(spark: SparkSession, base_dir: str, **slice_args) -> DataFrame:
-    """Every panel of the dashboard for one slice, in long form
-    (panel, key, rank, metric, value, text). The cleaned lines are staged once as
-    Parquet, so each panel reads only the columns it needs."""
-    sliced = _slice(spark, base_dir, **slice_args)
-
+def dashboard_panels(sliced: DataFrame) -> DataFrame:
+    """Every panel of the dashboard for one slice's lines, in long form
+    (panel, key, rank, metric, value, text)."""
     panels = [
         to_long("kpis", kpis.slice_kpis(sliced), None, ["total_revenue", "total_orders", "avg_order_value", "delivery_rate", "unique_products", "unique_states", "unique_cities"]),
         to_long("monthly_trend", trends.monthly_trend(sliced), "period", ["total_revenue", "avg_order_value", "order_count"]),
@@ -119,3 +116,16 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, **slice_args) -> DataF
         to_long("price_histogram", distributions.price_histogram(sliced), "bin", ["bin_start", "bin_end", "lines", "mean_amount", "median_amount"], "bin"),
     ]
     return stack(panels).withColumnRenamed("section", "panel")
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str, **slice_args) -> DataFrame:
+    """Every dashboard panel for one slice of the folder's cleaned export. The cleaned
+    lines are staged once as Parquet, so each panel reads only the columns it needs."""
+    return dashboard_panels(_slice(spark, base_dir, **slice_args))
+
+
+def refresh_from_store(spark: SparkSession, cleaned_dir: str, **slice_args) -> DataFrame:
+    """Every dashboard panel for one slice of a stored cleaned table (as the cleaning
+    job writes it); a date range reads only the order-month partitions it covers."""
+    lines = reload_cleaned(spark, cleaned_dir, keep_partitions=True)
+    return dashboard_panels(apply_slice(lines, Slice(**slice_args)))

@@ -82,9 +82,14 @@ def _typed(c: str, source_type) -> F.Column:
     return col.cast("string").try_cast(target).alias(c)
 
 
-def reload_cleaned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+PARTITION_COLUMNS = ("year", "month")
+
+
+def reload_cleaned(spark: SparkSession, path: str, fmt: str = "parquet", keep_partitions: bool = False) -> DataFrame:
     """Reads stored cleaned lines back by column name: dates re-parsed, unreadable
-    numbers NULL, columns the store lacks simply absent."""
+    numbers NULL, columns the store lacks simply absent. `keep_partitions` keeps the
+    order year and month partition columns of a Parquet store, so date filters can
+    prune partitions."""
     if not _exists(spark, path):
         raise FileNotFoundError(f"no cleaned table at {path}")
     if fmt == "csv":
@@ -94,7 +99,8 @@ def reload_cleaned(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     else:
         df = spark.read.parquet(path)
     cols = [c for c in CLEANED_TYPES if c in df.columns]
-    return df.select(*[_typed(c, df.schema[c].dataType) for c in cols])
+    parts = [c for c in PARTITION_COLUMNS if keep_partitions and c in df.columns]
+    return df.select(*[_typed(c, df.schema[c].dataType) for c in cols], *parts)
 
 
 def export_csv(lines: DataFrame, root: str, export_date) -> str:
