@@ -3,9 +3,9 @@
 Every step is a DataFrame-to-DataFrame function built from Spark SQL expressions.
 The pipeline needs three data-dependent values (null fractions for the sparse
 column rule, the amount median used as fill, and the 0.99 quantile used as cap);
-they are computed by a few aggregate passes over a persisted, deduplicated frame
-and applied as literals in one final projection, so the returned plan is a single
-scan -> deduplicate -> project chain.
+they are computed by a few aggregate passes over the deduplicated, typed lines, which
+are written once as Parquet under the session's checkpoint folder, and applied as
+literals in one final projection over that staged table.
 """
 
 from __future__ import annotations
