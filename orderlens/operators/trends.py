@@ -30,6 +30,13 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     return dated_delivered(lines).groupBy(period_of().alias("period")).agg(*sales_stats())
 
 
+def monthly_trend_by(lines: DataFrame, key: str) -> DataFrame:
+    """Delivered revenue, mean amount and count per key and month with sales; lines
+    with a NULL key are left out. One partially aggregated shuffle on (key, month)."""
+    dated = dated_delivered(lines).where(F.col(key).isNotNull())
+    return dated.groupBy(key, period_of().alias("period")).agg(*sales_stats())
+
+
 def monthly_growth(lines: DataFrame) -> DataFrame:
     """Percent change against the latest earlier month with sales; NULL for the first
     month and after a zero month. The window runs over one row per month."""

@@ -30,6 +30,15 @@ _STATS = "CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS total_revenue, C
 MONTHLY_TREND_SQL = _W + f"SELECT strftime(order_date, '%Y-%m') AS period, {_STATS} FROM delivered WHERE order_date IS NOT NULL GROUP BY 1"
 
 
+def category_monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered revenue, mean amount and line count per category and month with sales:
+    the series behind the dashboard's category filter, for all categories at once."""
+    return trends.monthly_trend_by(cleaned_lines(spark, base_dir), "category")
+
+
+CATEGORY_MONTHLY_TREND_SQL = _W + f"SELECT category, strftime(order_date, '%Y-%m') AS period, {_STATS} FROM delivered WHERE order_date IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2"
+
+
 def weekday_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven weekday rows, Monday first, NULL measures on days without sales."""
     return trends.weekday_sales(cleaned_lines(spark, base_dir))

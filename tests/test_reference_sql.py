@@ -18,6 +18,7 @@ CASES = {
     "check_required_columns": (profiles.check_required_columns, profiles.CHECK_REQUIRED_COLUMNS_SQL),
     "column_profile": (profiles.column_profile, profiles.COLUMN_PROFILE_SQL),
     "monthly_trend": (sales_reports.monthly_trend, sales_reports.MONTHLY_TREND_SQL),
+    "category_monthly_trend": (sales_reports.category_monthly_trend, sales_reports.CATEGORY_MONTHLY_TREND_SQL),
     "weekday_sales": (sales_reports.weekday_sales, sales_reports.WEEKDAY_SALES_SQL),
     "quarterly_revenue": (sales_reports.quarterly_revenue, sales_reports.QUARTERLY_REVENUE_SQL),
     "monthly_growth": (sales_reports.monthly_growth, sales_reports.MONTHLY_GROWTH_SQL),
