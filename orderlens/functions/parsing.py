@@ -28,12 +28,12 @@ def parse_order_date(c: str | Column) -> Column:
     """DATE from `d-m-yy` text; 69-99 mean 19yy, 00-68 mean 20yy. Other text,
     including ISO dates and impossible days such as `31-02-22`, gives NULL."""
     text = as_column(c).cast("string")
-    day = F.regexp_extract(text, DAY_MONTH_YEAR_PATTERN, 1)
-    month = F.regexp_extract(text, DAY_MONTH_YEAR_PATTERN, 2)
-    yy = F.regexp_extract(text, DAY_MONTH_YEAR_PATTERN, 3)
-    year = F.when(yy.cast("int") >= CENTURY_PIVOT, F.concat(F.lit("19"), yy)).otherwise(F.concat(F.lit("20"), yy))
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    # The `yy` pattern reads every two-digit year as 20yy; years from the pivot up move
+    # back one century. 20yy and 19yy agree on leap years for yy from 69 to 99, so a
+    # date valid in one century is valid in the other.
+    parsed = F.try_to_date(text, "d-M-yy")
+    shifted = F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed)
+    return F.when(text.rlike(DAY_MONTH_YEAR_PATTERN), shifted)
 
 
 def parse_quantity(c: str | Column) -> Column:

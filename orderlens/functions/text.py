@@ -37,7 +37,12 @@ UNICODE_SPACE_CLASS = (
     r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_SPACE = rf"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
+# The same characters as one string, for trimming without a regular expression.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Cleaned text that means "no value"; it becomes UNKNOWN.
 MISSING_TEXT = ("", "NAN", "NONE")
@@ -55,8 +60,11 @@ def null_if_token(c: str | Column, tokens=NULL_TOKENS) -> Column:
 
 
 def strip_unicode_space(c: str | Column) -> Column:
-    """Removes Unicode white space at both ends (tabs, no-break spaces included)."""
-    return F.regexp_replace(as_column(c), _EDGE_SPACE, "")
+    """Removes Unicode white space at both ends (tabs, no-break spaces included).
+
+    `trim` with an explicit character set walks in from each end and stops at the
+    first other character; a regex would be tried at every position of the text."""
+    return F.trim(as_column(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def standardize_text(c: str | Column) -> Column:

@@ -60,3 +60,27 @@ def test_snake_case_headers():
     assert snake_case("Order ID") == "order_id"
     assert snake_case("B2B") == "b2b"
     assert snake_case("lineIndex") == "line_index"
+
+
+def test_order_date_edges(spark):
+    values = ["29-02-72", "29-02-70", "29-02-00", "29-02-68", "0-1-22", "1-13-22", "001-01-22", "+1-1-22", "31-12-99", "1-1-69"]
+    got = _one(spark, values, parse_order_date)
+    assert got == [
+        dt.date(1972, 2, 29),
+        None,
+        dt.date(2000, 2, 29),
+        dt.date(2068, 2, 29),
+        None,
+        None,
+        None,
+        None,
+        dt.date(1999, 12, 31),
+        dt.date(1969, 1, 1),
+    ]
+
+
+def test_standardize_strips_every_unicode_space_at_the_edges(spark):
+    values = ["\u3000\u00a0cancelled\u2009", "\u2002a  b\u202f", "\u2028\u205f\t", "\x1cx\x1c", "\u0085kurta\u1680"]
+    got = _one(spark, values, standardize_text)
+    # inner spaces stay; separators outside the Unicode White_Space property stay too
+    assert got == ["CANCELLED", "A  B", "UNKNOWN", "\x1cX\x1c", "KURTA"]
