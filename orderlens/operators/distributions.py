@@ -110,62 +110,47 @@ def correlation_matrix(lines: DataFrame, columns: Sequence[str] = CORRELATION_CO
     """Pearson r of every ordered pair (diagonal included) over rows where both values
     exist; NULL under two such rows or when either side is constant.
 
-    Two passes of plain sums, which stay in generated code at any width: the column
-    means, then, per pattern of missing values, the count, the sums and the sums of
-    products of the values shifted by those means. Shifting keeps the co-moments
-    accurate (no large squares cancelling). A pair combines the patterns in which both
-    of its columns exist; there are at most 2^k of them and usually two or three.
-    Minimum and maximum per pattern tell a constant side exactly.
+    Two aggregate passes of plain sums, which stay in generated code at any width: the
+    column means, then, per pattern of missing values, the count, the sums and the sums
+    of products of the values shifted by those means. Shifting keeps the co-moments
+    accurate (no large squares cancelling). The second pass returns one row per
+    pattern, at most 2^k rows and usually two or three, whatever the table's size; a
+    pair combines the patterns in which both of its columns exist. Minimum and maximum
+    per pattern tell a constant side exactly.
     """
     df = lines if prepared else with_correlation_columns(lines)
     cols = list(columns)
     k = len(cols)
     means = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    xs = [F.col(c) - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0) for i, c in enumerate(cols)]
-    present = [F.col(c).isNotNull() for c in cols]
-    pattern = [F.when(present[i], F.lit(True)).otherwise(F.lit(False)).alias(f"has{i}") for i in range(k)]
+    shift = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(k)]
+    xs = [F.col(c) - F.lit(shift[i]) for i, c in enumerate(cols)]
     sums = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(cols):
         sums += [F.sum(xs[i]).alias(f"s{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
         sums += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for j in range(i, k)]
-    by_pattern = df.groupBy(*pattern).agg(*sums)
-
-    combined = []
-    for i in range(k):
-        for j in range(i, k):
-            both = F.col(f"has{i}") & F.col(f"has{j}")
-
-            def over_both(expr, name, f=F.sum):
-                return f(F.when(both, expr)).alias(f"{name}_{i}_{j}")
-
-            combined += [
-                over_both(F.col("n"), "n"),
-                over_both(F.col(f"s{i}"), "sa"),
-                over_both(F.col(f"s{j}"), "sb"),
-                over_both(F.col(f"p{i}_{i}"), "saa"),
-                over_both(F.col(f"p{j}_{j}"), "sbb"),
-                over_both(F.col(f"p{i}_{j}"), "sab"),
-                over_both(F.col(f"lo{i}"), "loa", F.min),
-                over_both(F.col(f"hi{i}"), "hia", F.max),
-                over_both(F.col(f"lo{j}"), "lob", F.min),
-                over_both(F.col(f"hi{j}"), "hib", F.max),
-            ]
-    one = by_pattern.agg(*combined)
-
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            p, q = (i, j) if i <= j else (j, i)
-            n, sa, sb, saa, sbb, sab, loa, hia, lob, hib = (
-                F.col(f"{x}_{p}_{q}") for x in ("n", "sa", "sb", "saa", "sbb", "sab", "loa", "hia", "lob", "hib")
-            )
-            cxx = saa - sa * sa / n
-            cyy = sbb - sb * sb / n
-            cxy = sab - sa * sb / n
-            varies = (n >= 2) & (loa < hia) & (lob < hib) & (cxx > 0) & (cyy > 0)
-            r = F.when(varies, F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
-            entries.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(a).alias("column_x"), F.lit(b).alias("column_y"), r.alias("r")))
-    return one.select(F.inline(F.array(*entries)))
+    patterns = df.groupBy(*[F.col(c).isNotNull().alias(f"has{i}") for i, c in enumerate(cols)]).agg(*sums).collect()
+
+    def pearson(i: int, j: int) -> float | None:
+        rows = [g for g in patterns if g[f"has{i}"] and g[f"has{j}"]]
+        n = sum(g["n"] for g in rows)
+        if n < 2:
+            return None
+        if min(g[f"lo{i}"] for g in rows) == max(g[f"hi{i}"] for g in rows):
+            return None
+        if min(g[f"lo{j}"] for g in rows) == max(g[f"hi{j}"] for g in rows):
+            return None
+        sa = sum(g[f"s{i}"] for g in rows)
+        sb = sum(g[f"s{j}"] for g in rows)
+        cxx = sum(g[f"p{i}_{i}"] for g in rows) - sa * sa / n
+        cyy = sum(g[f"p{j}_{j}"] for g in rows) - sb * sb / n
+        cxy = sum(g[f"p{min(i, j)}_{max(i, j)}"] for g in rows) - sa * sb / n
+        if cxx <= 0 or cyy <= 0:
+            return None
+        return max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
+
+    upper = {(i, j): pearson(i, j) for i in range(k) for j in range(i, k)}
+    out = [(i, j, a, b, upper[(min(i, j), max(i, j))]) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(out, "i INT, j INT, column_x STRING, column_y STRING, r DOUBLE")
 
 
 def strong_correlations(lines: DataFrame, threshold: float = 0.3, n: int = 10) -> DataFrame:
