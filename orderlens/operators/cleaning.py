@@ -337,7 +337,9 @@ class CleanedLines:
         """One-row audit of the run: rows in and out, duplicates, bad values, fill and cap."""
         s = self.stats
         spark = self.lines.sparkSession
-        rows_in = self.raw.count()
+        if s.get("rows_in") is None:
+            s["rows_in"] = self.raw.count()
+        rows_in = s["rows_in"]
         if s["capped_rows"] is None:
             filled = F.coalesce(F.col("amount"), F.lit(s["amount_median"]))
             s["capped_rows"] = 0 if s["amount_cap"] is None else self.typed.where(filled > F.lit(s["amount_cap"])).count()
@@ -465,6 +467,7 @@ def clean_order_lines(
         "b2b_rows": one["_b2b"],
         "dropped_columns": dropped,
         "null_counts": nulls,
+        "whole_row_dedupe": not dedupe_keys,
     }
     return CleanedLines(lines.select(*keep), raw, bracket_list, stats, typed)
 

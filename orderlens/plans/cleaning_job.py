@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import CleanedLines
-from orderlens.operators.profiling import duplicate_count, profile_missing, profile_shape
+from orderlens.operators.profiling import duplicate_count, profile_missing, simple_type
 from orderlens.plans.cleaned_sql import CLEANED_ORDER_LINES_SQL, READ_RAW_ORDER_LINES_SQL
 from orderlens.plans.common import cleaned, raw_lines
 from orderlens.sources.cleaned_store import reload_cleaned, write_cleaned
@@ -19,20 +19,26 @@ from orderlens.sources.tables import scratch_dir
 def cleaning_report(result: CleanedLines) -> dict:
     """The report document: exploration profile of the raw export (shape, column types,
     missing values, duplicates), the audit, dropped columns and lines per status group.
-    Every part is a small aggregate; no table rows reach the driver."""
+    Every part is a small aggregate; no table rows reach the driver.
+
+    The shape comes from the schema and the audit's row count, and when the run compared
+    whole rows its removed duplicates are the export's repeated rows, so the export is
+    scanned once for the counts and once for missing values."""
     raw = result.raw
-    shape = profile_shape(raw).collect()
-    missing = profile_missing(raw).orderBy("rank").collect()
-    dups = duplicate_count(raw).first()
     audit = result.audit().first().asDict()
+    missing = profile_missing(raw).orderBy("rank").collect()
+    if result.stats.get("whole_row_dedupe"):
+        duplicate_rows = audit["duplicates_removed"]
+    else:
+        duplicate_rows = duplicate_count(raw).first()["duplicate_rows"]
     groups = result.lines.groupBy("status_group").count().orderBy(F.desc("count"), "status_group").collect()
     return {
         "exploration": {
-            "rows": shape[0]["row_count"] if shape else 0,
-            "columns": len(shape),
-            "column_types": {r["column_name"]: r["data_type"] for r in shape},
+            "rows": audit["rows_in"],
+            "columns": len(raw.columns),
+            "column_types": {f.name: simple_type(f.dataType) for f in raw.schema.fields},
             "missing": [{"column": r["column_name"], "null_count": r["null_count"], "null_percent": r["null_percent"]} for r in missing],
-            "duplicate_rows": dups["duplicate_rows"],
+            "duplicate_rows": duplicate_rows,
         },
         "audit": audit,
         "dropped_columns": list(result.stats["dropped_columns"]),

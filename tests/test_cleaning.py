@@ -107,3 +107,18 @@ def test_pipeline_on_odd_rows(spark):
     assert "unnamed_22" not in result.lines.columns
     audit = result.audit().first()
     assert audit["rows_in"] == 7 and audit["duplicates_removed"] == 1 and audit["invalid_amounts"] == 2
+
+
+def test_cleaning_report_counts_match_separate_profiles(spark, odd_dir):
+    from orderlens.operators.profiling import duplicate_count
+    from orderlens.plans.cleaning_job import cleaning_report
+    from orderlens.plans.common import cleaned
+
+    result = cleaned(spark, odd_dir)
+    report = cleaning_report(result)
+    raw = result.raw
+    assert report["exploration"]["rows"] == raw.count()
+    assert report["exploration"]["columns"] == len(raw.columns)
+    assert report["exploration"]["duplicate_rows"] == duplicate_count(raw).first()["duplicate_rows"]
+    assert report["exploration"]["duplicate_rows"] > 0
+    assert report["audit"]["rows_out"] == result.lines.count()
