@@ -4,10 +4,11 @@
 not scale for near-unique columns. Here exact order statistics are found by
 distributed selection instead: each pass splits the current value interval of every
 wanted rank into equal-width buckets and counts rows per bucket with one partially
-aggregated `groupBy` (at most `buckets` rows per interval reach the driver); the
-interval then shrinks to the bucket holding the rank. Once an interval holds few
-rows, its distinct values and counts are fetched and the rank is read off. Hot values
-collapse into one bucket whose minimum equals its maximum, which ends the search.
+aggregated `groupBy`; the interval then shrinks to the bucket holding the rank. Once
+an interval holds few rows, its distinct values are counted and the rank is read off.
+Running counts and the search for each rank's bucket or value run in Spark, so one
+row per wanted rank reaches the driver. Hot values collapse into one bucket whose
+minimum equals its maximum, which ends the search.
 
 Quantiles interpolate linearly between order statistics at position (n - 1) * p,
 as `lo + (hi - lo) * frac`.
@@ -101,60 +102,65 @@ def _tagged(df: DataFrame, intervals: list[tuple], value_of) -> DataFrame:
     return pruned.select(F.explode(F.array(*tags)).alias("t")).where(F.col("t").isNotNull()).select("t.*")
 
 
-def _finish(df, small, intervals, open_, result):
-    rows = (
-        _tagged(df, small, lambda v, lo, hi: v)
-        .groupBy("i", "v")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    per: dict[int, list[tuple[float, int]]] = {}
-    for row in rows:
-        per.setdefault(row["i"], []).append((row["v"], row["n"]))
-    for i, iv in enumerate(small):
-        values = sorted(per.get(i, []))
-        _c, _lo, _hi, below, _cnt = iv
+def _locate(counts: DataFrame, order: str, targets: list[tuple[int, int, int]]) -> list:
+    """The row of `counts` (columns i, `order`, n, ...) holding each target rank.
+
+    `targets` are (interval id, slot, rank offset within the interval). Running counts
+    per interval come from a window over that interval's buckets or values only (at most
+    `buckets` or `finish_rows` rows), and a broadcast join of the targets keeps one row
+    per target, so what reaches the driver grows with the ranks asked for, not the data.
+    """
+    spark = counts.sparkSession
+    wanted = spark.createDataFrame(targets, "ti INT, slot INT, offset BIGINT")
+    upto = F.sum("n").over(Window.partitionBy("i").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = counts.withColumn("_upto", upto).withColumn("_from", F.col("_upto") - F.col("n"))
+    inside = (F.col("i") == F.col("ti")) & (F.col("_from") <= F.col("offset")) & (F.col("offset") < F.col("_upto"))
+    return running.join(F.broadcast(wanted), inside).collect()
+
+
+def _targets(group: list[tuple], intervals) -> tuple[list[tuple[int, int, int]], list[tuple[str, int]]]:
+    targets, slots = [], []
+    for i, iv in enumerate(group):
+        below = iv[3]
         for c, r in intervals[iv]:
-            seen = below
-            for v, n in values:
-                if seen <= r < seen + n:
-                    result[c][r] = v
-                    break
-                seen += n
-            else:
-                raise RuntimeError("rank not found in its interval")
-            del open_[(c, r)]
+            targets.append((i, len(slots), r - below))
+            slots.append((c, r))
+    return targets, slots
+
+
+def _finish(df, small, intervals, open_, result):
+    counts = _tagged(df, small, lambda v, lo, hi: v).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    targets, slots = _targets(small, intervals)
+    hits = _locate(counts, "v", targets)
+    for row in hits:
+        c, r = slots[row["slot"]]
+        result[c][r] = row["v"]
+        del open_[(c, r)]
+    if len(hits) != len(slots):
+        raise RuntimeError("rank not found in its interval")
 
 
 def _narrow(df, large, intervals, open_, result, buckets):
     def bucket_of(v, lo, hi):
         return F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))), F.lit(buckets - 1))
 
-    rows = (
+    counts = (
         _tagged(df, large, bucket_of)
         .groupBy("i", "b")
         .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .collect()
     )
-    per: dict[int, list] = {}
-    for row in rows:
-        per.setdefault(row["i"], []).append((row["b"], row["n"], row["lo"], row["hi"]))
-    for i, iv in enumerate(large):
-        stats = sorted(per.get(i, []))
-        _c, _lo, _hi, below, _cnt = iv
-        for c, r in intervals[iv]:
-            seen = below
-            for _b, n, blo, bhi in stats:
-                if seen <= r < seen + n:
-                    if blo == bhi:
-                        result[c][r] = blo
-                        del open_[(c, r)]
-                    else:
-                        open_[(c, r)] = [blo, bhi, seen, n]
-                    break
-                seen += n
-            else:
-                raise RuntimeError("rank not found in its interval")
+    targets, slots = _targets(large, intervals)
+    hits = _locate(counts, "b", targets)
+    if len(hits) != len(slots):
+        raise RuntimeError("rank not found in its interval")
+    for row in hits:
+        c, r = slots[row["slot"]]
+        below = large[row["i"]][3]
+        if row["lo"] == row["hi"]:
+            result[c][r] = row["lo"]
+            del open_[(c, r)]
+        else:
+            open_[(c, r)] = [row["lo"], row["hi"], below + row["_from"], row["n"]]
 
 
 def quantile_ranks(n: int, p: float) -> tuple[int, int, float]:
