@@ -53,3 +53,17 @@ def test_median_and_filled_quantile_match_numpy(spark, nulls, p):
     filled = np.concatenate([values, np.full(nulls, np.median(values))])
     assert median == pytest.approx(np.median(values), abs=1e-9)
     assert q == pytest.approx(np.quantile(filled, p), abs=1e-9)
+
+
+def test_several_columns_in_one_search(spark):
+    rng = np.random.default_rng(11)
+    a = rng.normal(0, 1, 6_000)
+    b = np.concatenate([rng.integers(0, 5, 3_000), rng.uniform(-1e6, 1e6, 3_000)])
+    rows = [(float(x), float(y)) for x, y in zip(a, b)] + [(None, 1.5), (2.5, None)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE")
+    probs = {"a": [0.1, 0.5, 0.9], "b": [0.25, 0.5, 0.75, 0.999]}
+    got = exact_quantiles(df, probs, buckets=32, finish_rows=200)
+    a_all = np.append(a, 2.5)
+    b_all = np.append(b, 1.5)
+    assert np.allclose(got["a"], np.quantile(a_all, probs["a"]), rtol=0, atol=1e-9)
+    assert np.allclose(got["b"], np.quantile(b_all, probs["b"]), rtol=0, atol=1e-6)
