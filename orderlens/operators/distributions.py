@@ -106,21 +106,27 @@ def with_correlation_columns(lines: DataFrame) -> DataFrame:
     return features.select(*[F.col(c).cast("double").alias(c) for c in CORRELATION_COLUMNS])
 
 
-def correlation_matrix(lines: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS, prepared: bool = False) -> DataFrame:
+MAX_NULL_PATTERNS = 4096
+
+
+def correlation_matrix(
+    lines: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS, prepared: bool = False, max_patterns: int = MAX_NULL_PATTERNS
+) -> DataFrame:
     """Pearson r of every ordered pair (diagonal included) over rows where both values
     exist; NULL under two such rows or when either side is constant.
 
     Two aggregate passes of plain sums, which stay in generated code at any width: the
     column means, then, per pattern of missing values, the count, the sums and the sums
     of products of the values shifted by those means. Shifting keeps the co-moments
-    accurate (no large squares cancelling). The second pass returns one row per
-    pattern, at most 2^k rows and usually two or three, whatever the table's size; a
-    pair combines the patterns in which both of its columns exist. Minimum and maximum
-    per pattern tell a constant side exactly.
+    accurate (no large squares cancelling). A pair combines the patterns in which both
+    of its columns exist; minimum and maximum per pattern tell a constant side exactly.
+    There are at most 2^k patterns, usually two or three; when more than `max_patterns`
+    appear, one aggregate of per-pair conditional sums is used instead.
     """
     df = lines if prepared else with_correlation_columns(lines)
     cols = list(columns)
     k = len(cols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
     means = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     shift = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(k)]
     xs = [F.col(c) - F.lit(shift[i]) for i, c in enumerate(cols)]
@@ -128,28 +134,56 @@ def correlation_matrix(lines: DataFrame, columns: Sequence[str] = CORRELATION_CO
     for i, c in enumerate(cols):
         sums += [F.sum(xs[i]).alias(f"s{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
         sums += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for j in range(i, k)]
-    patterns = df.groupBy(*[F.col(c).isNotNull().alias(f"has{i}") for i, c in enumerate(cols)]).agg(*sums).collect()
+    patterns = df.groupBy(*[F.col(c).isNotNull().alias(f"has{i}") for i, c in enumerate(cols)]).agg(*sums).limit(max_patterns + 1).collect()
+
+    totals: dict[tuple[int, int], tuple] = {}
+    if len(patterns) <= max_patterns:
+        for i, j in pairs:
+            rows = [g for g in patterns if g[f"has{i}"] and g[f"has{j}"]]
+            totals[(i, j)] = (
+                sum(g["n"] for g in rows),
+                sum(g[f"s{i}"] for g in rows),
+                sum(g[f"s{j}"] for g in rows),
+                sum(g[f"p{i}_{i}"] for g in rows),
+                sum(g[f"p{j}_{j}"] for g in rows),
+                sum(g[f"p{i}_{j}"] for g in rows),
+                min((g[f"lo{i}"] for g in rows), default=None),
+                max((g[f"hi{i}"] for g in rows), default=None),
+                min((g[f"lo{j}"] for g in rows), default=None),
+                max((g[f"hi{j}"] for g in rows), default=None),
+            )
+    else:
+        aggs = []
+        for i, j in pairs:
+            both = F.col(cols[i]).isNotNull() & F.col(cols[j]).isNotNull()
+            aggs += [
+                F.count_if(both),
+                F.sum(F.when(both, xs[i])),
+                F.sum(F.when(both, xs[j])),
+                F.sum(F.when(both, xs[i] * xs[i])),
+                F.sum(F.when(both, xs[j] * xs[j])),
+                F.sum(F.when(both, xs[i] * xs[j])),
+                F.min(F.when(both, F.col(cols[i]))),
+                F.max(F.when(both, F.col(cols[i]))),
+                F.min(F.when(both, F.col(cols[j]))),
+                F.max(F.when(both, F.col(cols[j]))),
+            ]
+        one = df.agg(*aggs).first()
+        for p, pair in enumerate(pairs):
+            totals[pair] = tuple(one[10 * p + x] for x in range(10))
 
     def pearson(i: int, j: int) -> float | None:
-        rows = [g for g in patterns if g[f"has{i}"] and g[f"has{j}"]]
-        n = sum(g["n"] for g in rows)
-        if n < 2:
-            return None
-        if min(g[f"lo{i}"] for g in rows) == max(g[f"hi{i}"] for g in rows):
-            return None
-        if min(g[f"lo{j}"] for g in rows) == max(g[f"hi{j}"] for g in rows):
+        n, sa, sb, saa, sbb, sab, loa, hia, lob, hib = totals[(min(i, j), max(i, j))]
+        if not n or n < 2 or loa == hia or lob == hib:
             return None
-        sa = sum(g[f"s{i}"] for g in rows)
-        sb = sum(g[f"s{j}"] for g in rows)
-        cxx = sum(g[f"p{i}_{i}"] for g in rows) - sa * sa / n
-        cyy = sum(g[f"p{j}_{j}"] for g in rows) - sb * sb / n
-        cxy = sum(g[f"p{min(i, j)}_{max(i, j)}"] for g in rows) - sa * sb / n
+        cxx = saa - sa * sa / n
+        cyy = sbb - sb * sb / n
+        cxy = sab - sa * sb / n
         if cxx <= 0 or cyy <= 0:
             return None
         return max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
 
-    upper = {(i, j): pearson(i, j) for i in range(k) for j in range(i, k)}
-    out = [(i, j, a, b, upper[(min(i, j), max(i, j))]) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    out = [(i, j, a, b, pearson(i, j)) for i, a in enumerate(cols) for j, b in enumerate(cols)]
     return df.sparkSession.createDataFrame(out, "i INT, j INT, column_x STRING, column_y STRING, r DOUBLE")
 
 

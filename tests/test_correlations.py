@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from orderlens.operators.distributions import correlation_matrix
 
@@ -34,10 +35,12 @@ def _brute(rows, x, y):
     return float(np.corrcoef(xs, ys)[0, 1])
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("max_patterns", [4096, 1])
+def test_matches_brute_force(spark, max_patterns):
     rows = _rows()
     df = spark.createDataFrame(rows, ", ".join(f"{c} DOUBLE" for c in COLUMNS))
-    got = {(r["column_x"], r["column_y"]): r["r"] for r in correlation_matrix(df, COLUMNS, prepared=True).collect()}
+    result = correlation_matrix(df, COLUMNS, prepared=True, max_patterns=max_patterns)
+    got = {(r["column_x"], r["column_y"]): r["r"] for r in result.collect()}
     assert len(got) == len(COLUMNS) ** 2
     for i, x in enumerate(COLUMNS):
         for j, y in enumerate(COLUMNS):
