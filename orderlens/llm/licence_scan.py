@@ -1,6 +1,6 @@
 """Finding licence texts and notices in documents.
 
-Lines, paragraphs and whole texts are normalised and compared with licence templates by the Dice
+Lines and paragraphs are normalised and compared with licence templates by the Dice
 coefficient over word bigrams. Two texts can only be alike if their sizes are, so most templates are
 ruled out by length before any bigram is looked at.
 """
@@ -15,50 +15,45 @@ from orderlens.llm.licence_texts import LICENCE_TEXTS
 
 def normalised_words(text: Column) -> Column:
     """Lower-case words and numbers; everything else separates them."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)|(?<!\d)\."), lambda word: word != "")
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def bigrams(words: Column) -> Column:
     """The different pairs of neighbouring words."""
-    pairs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1)))
-    return F.array_distinct(pairs)
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), pairs), F.slice(words, F.lit(2), pairs), lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
-def licence_templates(docs: DataFrame, texts: dict[str, list[str]]) -> Column:
-    """The templates as one constant array of structs: licence, bigrams."""
+def licence_templates(docs: DataFrame, texts: dict[str, list[str]], least: float) -> DataFrame:
+    """(size, licence, template): the bigrams of each template, once for every size that a text may
+    have to be alike. As many rows as the templates have words, so they can be broadcast."""
     rows = [(licence, text) for licence, variants in texts.items() for text in variants]
-    spark = docs.sparkSession
-    plain = spark.createDataFrame(rows, "licence string, text string")
-    found = plain.select("licence", bigrams(normalised_words(F.col("text"))).alias("bigrams")).collect()
-    return F.array(*(F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, grams)).alias("bigrams")) for licence, grams in found))
+    plain = docs.sparkSession.createDataFrame(rows, "licence string, text string").select("licence", normalised_words(F.col("text")).alias("words"))
+    found = plain.select("licence", bigrams(F.col("words")).alias("template"))
+    bound = least / (2 - least)  # the smaller of two alike sets has at least this share of the larger
+    own = F.size("template")
+    sizes = F.sequence(F.ceil(own * bound).cast("int"), F.floor(own / bound).cast("int"))
+    return found.select(F.explode(sizes).alias("size"), "licence", "template")
 
 
 def scan_licences(docs: DataFrame, least: float = 0.8, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """Per document and licence found: doc_id, licence, score (the best Dice coefficient) and places,
     the number of different units that reach `least`.
 
-    A unit is a line, a paragraph between empty lines, or the whole text. A document without a
-    licence, and one whose text is null, has no row. Rows with equal doc_id count as one document.
+    A unit is a line or a paragraph between empty lines, at least half as long as the shortest
+    template and at most twice as long as the longest. It counts for the licence it resembles most. A document without a licence, and one whose text is null, has no row.
+    Rows with equal doc_id count as one document.
     """
     texts = LICENCE_TEXTS if texts is None else texts
-    templates = licence_templates(docs, texts)
-    sizes = [row["n"] for row in docs.sparkSession.range(1).select(F.explode(F.transform(templates, lambda t: F.size(t["bigrams"]))).alias("n")).collect()]
-    bound = least / (2 - least)  # the smaller of two alike sets has at least this share of the larger
-    fewest, most = min(sizes) * bound, max(sizes) / bound
-
-    units = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", r"\n\s*\n"), F.array("text")))
-    long_enough = F.filter(units, lambda unit: F.length(unit) > 2 * fewest)
-    lines = docs.where("text is not null").select("doc_id", F.explode(long_enough).alias("unit"))
+    templates = licence_templates(docs, texts, least)
+    lengths = [len(text) for variants in texts.values() for text in variants]
+    units = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", r"\n\s*\n")))
+    fitting = F.filter(units, lambda unit: F.length(unit).between(min(lengths) // 2, 2 * max(lengths)))
+    lines = docs.where("text is not null").select("doc_id", F.explode(fitting).alias("unit"))
     worded = lines.select("doc_id", normalised_words(F.col("unit")).alias("words"))
-    # repeated bigrams make a set smaller than its text is long, so only the lower bound holds here
-    grams = worded.where(F.size("words") > fewest).select("doc_id", bigrams(F.col("words")).alias("grams"))
-    size = F.size("grams")
-    alike = F.filter(templates, lambda t: (F.size(t["bigrams"]) >= bound * size) & (size >= bound * F.size(t["bigrams"])))
-    scored = F.transform(
-        alike,
-        lambda t: F.struct((2 * F.size(F.array_intersect("grams", t["bigrams"])) / (size + F.size(t["bigrams"]))).alias("score"), t["licence"]),
-    )
-    # a notice resembles those of other versions of its licence, so a unit counts for the nearest only
-    best = grams.where((size >= fewest) & (size <= most)).select("doc_id", F.array_max(scored).alias("best"), F.xxhash64("grams").alias("unit"))
-    found = best.where(F.col("best.score") >= least).select("doc_id", "best.licence", "best.score", "unit")
-    return found.groupBy("doc_id", "licence").agg(F.max("score").alias("score"), F.countDistinct("unit").alias("places"))
+    grams = worded.select("doc_id", bigrams(F.col("words")).alias("grams"))
+    grams = grams.withColumn("size", F.coalesce(F.size("grams"), F.lit(0)))
+    score = 2 * F.size(F.array_intersect("grams", "template")) / (F.col("size") + F.size("template"))
+    scored = grams.join(F.broadcast(templates), "size").select("doc_id", F.xxhash64("grams").alias("unit"), "licence", score.alias("score"))
+    nearest = scored.where(F.col("score") >= least).groupBy("doc_id", "unit").agg(F.max(F.struct("score", "licence")).alias("best"))
+    return nearest.groupBy("doc_id", "best.licence").agg(F.max("best.score").alias("score"), F.count("*").alias("places"))
