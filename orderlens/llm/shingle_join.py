@@ -9,8 +9,9 @@ candidates of them all, so they are left out of the segments. A document that th
 segments with content also indexes each subset less one shingle, which finds segments that differ
 by one; if that is not enough either, it indexes single shingles, the rarest first.
 
-Candidates are compared exactly, group by group: documents already linked form a group, of which
-no two members need comparing, and groups that share a subset are compared in full.
+Documents already known to be connected need no comparing. So each set that documents share is first
+compared with one of its documents, and what remains apart then in full. A comparison first looks at
+two bytes of each shingle, which can only overstate a similarity, and at whole shingles if need be.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     return np.unique(np.concatenate([np.concatenate(out) & ~last, *(found | last for found in singles)]))
 
 
-def common_shingles(docs: DataFrame, sample_texts: int = 16_384, least: int = 3, most: int = 1_000_000) -> np.ndarray:
+def common_shingles(docs: DataFrame, sample_texts: int = 8192, least: int = 2, most: int = 1_000_000) -> np.ndarray:
     """Shingles found in at least `least` texts of a random sample, sorted by hash.
 
     They only steer what documents are indexed under. Any list gives the same links, at another cost.
@@ -133,10 +134,11 @@ def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 3) ->
 
     groups = buckets.select("node").distinct().withColumn("root", F.col("node"))
     for turn in range(star_rounds + 1):
-        open_buckets = buckets.join(groups, "node").select("low", "high", "root").distinct()
-        pairs = _star_pairs(open_buckets, turn) if turn < star_rounds else _all_pairs(open_buckets)
-        links = checkpointed(_compare(pairs, groups.join(sets, "node"), percent))
-        merged = connected_components(links).toDF("root", "to")
+        apart = buckets.join(groups, "node")
+        near = _near_pairs(_star_pairs(apart, turn), sets, percent) if turn < star_rounds else _near_in_buckets(apart, sets, percent)
+        links = _linked(checkpointed(near), sets, percent)
+        ends = links.join(groups.toDF("a", "a_root"), "a").join(groups.toDF("b", "b_root"), "b")
+        merged = connected_components(ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).toDF("root", "to")
         groups = checkpointed(groups.join(merged, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
 
     rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -175,51 +177,97 @@ def _buckets(signed: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, shingles) of one document per node, its shingles as bytes."""
+    """(node, short, shingles) of one document per node: the first two bytes of each shingle, and all."""
     chosen = rows_with(docs, checkpointed(members), "doc_id")
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
-            content = pa.array([found.tobytes() for found in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), content], names=["node", "shingles"])
+            short = pa.array([(found >> np.uint64(48)).astype(np.uint16).tobytes() for found in sets], pa.binary())
+            whole = pa.array([found.tobytes() for found in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), short, whole], names=["node", "short", "shingles"])
 
-    return checkpointed(chosen.select("text").mapInArrow(gather, "node long, shingles binary"))
+    return checkpointed(chosen.select("text").mapInArrow(gather, "node long, short binary, shingles binary"))
 
 
-def _star_pairs(open_buckets: DataFrame, turn: int) -> DataFrame:
-    """One group of each bucket, another one each turn, with every other group in it."""
-    order = F.struct(F.xxhash64(F.lit(turn), "root"), "root")
-    chosen = open_buckets.groupBy("low", "high").agg(F.min(order).alias("chosen"))
-    pairs = open_buckets.join(chosen, ["low", "high"]).select(F.col("chosen.root").alias("a"), F.col("root").alias("b"))
-    return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+def _star_pairs(apart: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of one node of each bucket, another one each turn, with those not yet connected to it."""
+    order = F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root")
+    chosen = apart.groupBy("low", "high").agg(F.min(order).alias("chosen"))
+    pairs = apart.join(chosen, ["low", "high"]).where("root <> chosen.root")
+    return pairs.select(F.greatest("node", "chosen.node").alias("a"), F.least("node", "chosen.node").alias("b")).distinct()
 
 
-def _all_pairs(open_buckets: DataFrame) -> DataFrame:
-    """All different groups that still share a bucket, which few do after the turns before."""
-    several = open_buckets.groupBy("low", "high").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    left = open_buckets.join(several, ["low", "high"])
-    return left.toDF("low", "high", "a").join(left.toDF("low", "high", "b"), ["low", "high"]).where("a > b").select("a", "b").distinct()
+def _near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose short forms leave a link possible."""
+    short = sets.select("node", "short")
+    met = pairs.join(short.toDF("b", "b_short"), "b").join(short.toDF("a", "a_short"), "a")
 
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches):
+            forms = [[np.frombuffer(form, np.uint16) for form in rows.column(name).to_pylist()] for name in ("a_short", "b_short")]
+            near = [perhaps_similar(a, _marked(b), len(b), percent) for a, b in zip(*forms)]
+            yield rows.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return met.select("a", "b", "a_short", "b_short").mapInArrow(choose, "a long, b long")
 
-def _compare(pairs: DataFrame, members: DataFrame, percent: int, block: int = 64) -> DataFrame:
-    """The pairs (a, b) of groups with a link between any member of one and any of the other."""
-    numbered = members.withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + (count(*) over (partition by root)) div {block})"))
-    blocks = numbered.groupBy("root", "part").agg(F.collect_list("shingles").alias("sets")).drop("part")
-    met = pairs.join(blocks.toDF("b", "b_sets"), "b").join(blocks.toDF("a", "a_sets"), "a").select("a", "b", "a_sets", "b_sets")
 
-    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near_in_buckets(apart: DataFrame, sets: DataFrame, percent: int, block: int = 64) -> DataFrame:
+    """All pairs of nodes in a bucket that are not connected and whose short forms leave a link possible.
+
+    A bucket's nodes form blocks, and each two blocks of it meet, so that no task holds a whole
+    bucket and no row stands for a single pair.
+    """
+    several = apart.groupBy("low", "high").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
+    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"]).join(sets.select("node", "short"), "node")
+    nodes = nodes.withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + n div {block})"))
+    blocks = nodes.groupBy("low", "high", "part", "n").agg(F.collect_list(F.struct("node", "root", "short")).alias("nodes"))
+    large = blocks.where(f"n >= {block}").select("low", "high", "part", "nodes")
+    across = large.toDF("low", "high", "a", "some").join(large.toDF("low", "high", "b", "others"), ["low", "high"]).where("a < b")
+    met = across.select("some", "others").unionAll(blocks.select("nodes", F.lit(None).cast(blocks.schema["nodes"].dataType)))
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches, 16):
-            held = rows.to_pydict()
-            found = [_any_link(*sides, percent) for sides in zip(held["a_sets"], held["b_sets"])]
-            yield rows.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+            pairs = set()
+            for some, others in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+                forms = [(n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in others or some]
+                for node, root, form in ((n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in some):
+                    marked = _marked(form)
+                    for other, other_root, other_form in forms:
+                        if root != other_root and (others or node > other) and perhaps_similar(other_form, marked, len(form), percent):
+                            pairs.add((max(node, other), min(node, other)))
+            columns = [pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+
+    return met.mapInArrow(choose, "a long, b long").distinct()
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar."""
+    whole = sets.select("node", "shingles")
+    met = pairs.join(whole.toDF("b", "b_set"), "b").join(whole.toDF("a", "a_set"), "a")
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches):
+            whole_sets = [[np.frombuffer(found, np.uint64) for found in rows.column(name).to_pylist()] for name in ("a_set", "b_set")]
+            yield rows.select(["a", "b"]).filter(pa.array([similar(a, b, percent) for a, b in zip(*whole_sets)], pa.bool_()))
+
+    return met.select("a", "b", "a_set", "b_set").mapInArrow(choose, "a long, b long")
 
-    return met.mapInArrow(linked, "a long, b long").distinct()
 
+def _marked(form: np.ndarray) -> np.ndarray:
+    marks = np.zeros(2**16, bool)
+    marks[form] = True
+    return marks
 
-def _any_link(some: list[bytes], others: list[bytes], percent: int) -> bool:
-    left, right = ([np.frombuffer(found, np.uint64) for found in side] for side in (some, others))
-    return any(similar(a, b, percent) for a in left for b in right)
+
+def perhaps_similar(form: np.ndarray, marks: np.ndarray, size: int, percent: int) -> bool:
+    """False only if two sets cannot have a similarity of `percent`, given the first two bytes of the
+    one's shingles, and the marks and the size of the other."""
+    if 100 * min(len(form), size) < percent * max(len(form), size):
+        return False
+    shared = min(np.count_nonzero(marks[form]), size)
+    return 100 * shared >= percent * (len(form) + size - shared)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
