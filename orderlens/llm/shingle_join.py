@@ -243,8 +243,9 @@ def _near_in_buckets(apart: DataFrame, sets: DataFrame, percent: int, block: int
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar."""
-    whole = sets.select("node", "shingles")
+    """The pairs whose whole sets are similar. Only the sets of these pairs are moved."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    whole = rows_with(sets.select("node", "shingles"), nodes, "node")
     met = pairs.join(whole.toDF("b", "b_set"), "b").join(whole.toDF("a", "a_set"), "a")
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
