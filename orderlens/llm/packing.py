@@ -7,17 +7,22 @@ pack again, until one task holds them all or another round no longer helps.
 
 from __future__ import annotations
 
+import array
 import functools
+import json
 import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import Remembered, checkpointed, document_columns, load_tokenizer, row_groups
 
+#: How byte-level tokenizers split text before they merge.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A single space between two other characters always starts a new token, so texts are cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _RARE_SPACE = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -25,15 +30,41 @@ _RARE_SPACE = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u
 
 @functools.cache
 def _chunk_ids(path: str) -> Remembered:
+    """Ids of chunks. Plain Latin ones are merged by `tiktoken`, which is faster, from the same
+    vocabulary; other scripts and special strings go through the tokenizer itself."""
     tokenizer = load_tokenizer(path)
+    merger = _fast_merger(path)
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return (np.array(encoded.ids, "<u4").tobytes() for encoded in found)
+        plain = [merger is not None and "<|" not in chunk and max(chunk, default="") < "\u0250" for chunk in chunks]
+        others = [chunk for chunk, fast in zip(chunks, plain) if not fast]
+        slow = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for chunk, fast in zip(chunks, plain):
+            yield array.array("I", merger.encode_ordinary(chunk) if fast else next(slow).ids).tobytes()
 
     return Remembered(encode)
 
 
+def _fast_merger(path: str) -> tiktoken.Encoding | None:
+    """The same byte-pair merges in `tiktoken`, or None if the file does not number its tokens in
+    the order of its merges, splits text otherwise or normalizes it."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, splitter = content["model"], content.get("pre_tokenizer") or {}
+    pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model.get("merges", [])]
+    ids = [model["vocab"]["".join(pair)] for pair in pairs]
+    same_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter.get("add_prefix_space")
+    if not ids or ids != sorted(ids) or not same_split or content.get("normalizer"):
+        return None
+    # printable bytes stand for themselves in the file, the others for characters from U+0100 on
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    added = {token["content"] for token in content.get("added_tokens", [])}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in model["vocab"].items() if token not in added}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def encode_texts(texts: list[str], tokenizer_path: str) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit numbers.
 
