@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import as_column
 
 MONEY = "decimal(38,6)"
+LARGEST_EXACT = 1e20
 
 
 def revenue(c: str | Column = "amount") -> Column:
-    """Exact sum of amounts as DOUBLE; NULL when there are no amounts."""
-    return F.sum(as_column(c).cast(MONEY)).cast("double")
+    """Sum of amounts as DOUBLE, NULL when there are none: exact for amounts under 1e20 in
+    size, to which the larger ones are added as DOUBLE."""
+    col = as_column(c).cast("double")
+    usual = F.abs(col) < F.lit(LARGEST_EXACT)
+    exact = F.sum(F.when(usual, col).cast(MONEY)).cast("double")
+    extreme = F.sum(F.when(~usual, col))
+    return F.when(extreme.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + extreme)
 
 
 def revenue_or_zero(c: str | Column = "amount") -> Column:
@@ -26,7 +32,7 @@ def revenue_or_zero(c: str | Column = "amount") -> Column:
 def mean_amount(c: str | Column = "amount") -> Column:
     """Exact total divided by the number of non-null amounts; NULL without amounts."""
     col = as_column(c)
-    return F.try_divide(F.sum(col.cast(MONEY)).cast("double"), F.count(col).cast("double"))
+    return F.try_divide(revenue(col), F.count(col).cast("double"))
 
 
 def sales_stats(c: str | Column = "amount") -> list[Column]:

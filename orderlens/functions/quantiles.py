@@ -17,6 +17,7 @@ as `lo + (hi - lo) * frac`.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 4096
 DEFAULT_FINISH_ROWS = 50_000
-MAX_PASSES = 64
+
+
+_LARGEST = sys.float_info.max
 
 
 def _clean(col: str) -> Column:
+    """The value as a finite DOUBLE: NaN is missing, infinities count as the largest numbers."""
     c = F.col(col).cast("double")
-    return F.when(~F.isnan(c), c)
+    return F.when(c.isNotNull() & ~F.isnan(c), F.greatest(F.lit(-_LARGEST), F.least(F.lit(_LARGEST), c)))
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, float | None, float | None]]:
@@ -73,9 +77,7 @@ def order_statistics(
             else:
                 open_[(c, r)] = [lo, hi, 0, n]
 
-    for _ in range(MAX_PASSES):
-        if not open_:
-            return result
+    while open_:
         intervals: dict[tuple, list[tuple[str, int]]] = {}
         for (c, r), (lo, hi, below, cnt) in open_.items():
             intervals.setdefault((c, lo, hi, below, cnt), []).append((c, r))
@@ -85,7 +87,7 @@ def order_statistics(
             _finish(df, small, intervals, open_, result)
         if large:
             _narrow(df, large, intervals, open_, result, buckets)
-    raise RuntimeError("order statistics did not converge")
+    return result
 
 
 def _tagged(df: DataFrame, intervals: list[tuple], value_of) -> DataFrame:
@@ -140,9 +142,21 @@ def _finish(df, small, intervals, open_, result):
         raise RuntimeError("rank not found in its interval")
 
 
+def _scale(lo: float, hi: float):
+    """A rising function that spreads lo to hi over buckets: the value itself, or its
+    logarithm (with the sign) where the interval spans orders of magnitude. Each pass then
+    shrinks an interval by about the number of buckets, however extreme its ends are."""
+    if hi - lo <= 16 * max(1.0, min(abs(lo), abs(hi))):
+        return (lambda v: v), lo, hi
+    log = lambda x: math.copysign(math.log1p(abs(x)), x)
+    return (lambda v: F.signum(v) * F.log1p(F.abs(v))), log(lo), log(hi)
+
+
 def _narrow(df, large, intervals, open_, result, buckets):
     def bucket_of(v, lo, hi):
-        return F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))), F.lit(buckets - 1))
+        scaled, low, high = _scale(lo, hi)
+        position = F.floor((scaled(v) - F.lit(low)) / F.lit(high - low) * F.lit(float(buckets)))
+        return F.greatest(F.least(position, F.lit(buckets - 1)), F.lit(0))
 
     counts = (
         _tagged(df, large, bucket_of)

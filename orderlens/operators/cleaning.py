@@ -477,6 +477,31 @@ def clean_order_lines(
 EXPORT_ROW_KEY = ("line_index", "exported_at")
 
 
+def report_lines(
+    raw: DataFrame,
+    status_map: DataFrame | Mapping[str, str],
+    brackets: DataFrame | Sequence[Bracket],
+    *,
+    amounts: bool = True,
+    cap_percentile: float = 0.99,
+) -> DataFrame:
+    """Cleaned lines as a lazy plan for one report, which reads only the columns it uses.
+
+    Copies are recognised by EXPORT_ROW_KEY, so no other column is compared, and nothing
+    is written. The fill value and cap of the amounts come from that key and the amounts
+    alone. With `amounts` False they are not looked for, and the result has no column
+    derived from an amount. No column is dropped for being sparse.
+    """
+    median = cap = None
+    if amounts:
+        known = remove_duplicates(raw.select(*EXPORT_ROW_KEY, "amount")).select(parse_decimal("amount").alias("amount"))
+        rows, n, low, high = known.agg(F.count(F.lit(1)), F.count("amount"), F.min("amount"), F.max("amount")).first()
+        median, cap = median_and_filled_quantile(known, "amount", rows, n, low, high, cap_percentile)
+    lines = finish_lines(typed_lines(raw, status_map, EXPORT_ROW_KEY), read_brackets(brackets), median, cap)
+    derived = () if amounts else ("amount", "total_value", "revenue_category")
+    return lines.select(*(c for c in CLEANED_COLUMNS if c not in derived))
+
+
 def delivered_only(df: DataFrame, column: str = "status_group") -> DataFrame:
     """Delivered lines; every line when the table has no status group."""
     if column not in df.columns:

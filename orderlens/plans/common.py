@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from orderlens.operators.cleaning import CleanedLines, clean_order_lines
+from orderlens.operators.cleaning import CleanedLines, clean_order_lines, report_lines
 from orderlens.sources.raw import read_raw_order_lines
 from orderlens.sources.tables import read_table, table_path
 
@@ -27,8 +27,14 @@ def cleaned(spark: SparkSession, base_dir: str) -> CleanedLines:
     )
 
 
-def cleaned_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned(spark, base_dir).lines
+def cleaned_lines(spark: SparkSession, base_dir: str, amounts: bool = True) -> DataFrame:
+    """The cleaned lines for one report; without `amounts` none of the columns derived from them."""
+    return report_lines(
+        raw_lines(spark, base_dir),
+        read_table(spark, base_dir, "status_map"),
+        read_table(spark, base_dir, "revenue_brackets"),
+        amounts=amounts,
+    )
 
 
 def to_long(section: str, df: DataFrame, key: str | None, measures: Sequence[str], rank: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def _slice(spark, base_dir, date_from=None, date_to=None, status_group=None, cat
 
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted distinct status groups, categories and states of the whole cleaned table."""
-    return options_of(cleaned_lines(spark, base_dir)).select("dimension", "value", "position")
+    return options_of(cleaned_lines(spark, base_dir, amounts=False)).select("dimension", "value", "position")
 
 
 FILTER_OPTIONS_SQL = _W + """
@@ -41,7 +41,7 @@ SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest and latest order date, and how many lines have a date."""
-    return bounds_of(cleaned_lines(spark, base_dir))
+    return bounds_of(cleaned_lines(spark, base_dir, amounts=False))
 
 
 DATE_BOUNDS_SQL = _W + "SELECT min(order_date) AS min_date, max(order_date) AS max_date, count(order_date) AS dated_lines FROM cleaned"

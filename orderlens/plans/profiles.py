@@ -11,7 +11,7 @@ from orderlens.plans.cleaned_sql import CLEANED_LINES_SQL as _W
 from orderlens.plans.cleaned_sql import RAW_LINES_SQL
 from orderlens.plans.common import cleaned_lines, raw_lines
 from orderlens.sources.checksums import file_checksums as checksums_of
-from orderlens.sources.raw import RAW_COLUMNS
+from orderlens.sources.raw import RAW_COLUMNS, present_columns
 from orderlens.sources.tables import scratch_dir, table_path
 
 _RAW = f"WITH {RAW_LINES_SQL.strip()} "
@@ -64,7 +64,7 @@ SELECT column_name, rank, value, frequency FROM r WHERE rank <= 10"""
 
 def check_required_columns(spark: SparkSession, base_dir: str, required=profiling.DEFAULT_REQUIRED) -> DataFrame:
     """Presence and non-null counts of the required columns of the raw export."""
-    return profiling.check_required_columns(raw_lines(spark, base_dir), required)
+    return profiling.check_required_columns(present_columns(spark, table_path(base_dir, "order_lines")), required)
 
 
 CHECK_REQUIRED_COLUMNS_SQL = _RAW + " UNION ALL ".join(

@@ -122,7 +122,7 @@ SERVICE_LEVEL_BREAKDOWN_SQL = _W + f"SELECT ship_service_level, {_STATS} FROM de
 
 def status_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and percent share per status group, most frequent first."""
-    return breakdowns.status_distribution(cleaned_lines(spark, base_dir))
+    return breakdowns.status_distribution(cleaned_lines(spark, base_dir, amounts=False))
 
 
 STATUS_DISTRIBUTION_SQL = _W + """
@@ -158,7 +158,7 @@ SELECT coalesce(CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE), 0.0) AS tota
 
 
 def distinct_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.distinct_kpis(cleaned_lines(spark, base_dir))
+    return kpis.distinct_kpis(cleaned_lines(spark, base_dir, amounts=False))
 
 
 DISTINCT_KPIS_SQL = _W + """
@@ -168,11 +168,11 @@ SELECT count(DISTINCT sku) AS unique_products, count(DISTINCT order_id) AS uniqu
 
 def approx_distinct_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimates of the distinct counts, for very large tables."""
-    return kpis.approx_distinct_kpis(cleaned_lines(spark, base_dir))
+    return kpis.approx_distinct_kpis(cleaned_lines(spark, base_dir, amounts=False))
 
 
 def status_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpis.status_rates(cleaned_lines(spark, base_dir))
+    return kpis.status_rates(cleaned_lines(spark, base_dir, amounts=False))
 
 
 _RATES = """count_if(status_group = 'DELIVERED') * 100.0 / nullif(count(*), 0) AS delivery_rate,
@@ -193,7 +193,7 @@ SELECT count_if(b2b) AS b2b_orders,
 
 def kpi_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status rates against the folder's `kpi_targets`."""
-    return kpis.kpi_scorecard(cleaned_lines(spark, base_dir), read_table(spark, base_dir, "kpi_targets"))
+    return kpis.kpi_scorecard(cleaned_lines(spark, base_dir, amounts=False), read_table(spark, base_dir, "kpi_targets"))
 
 
 KPI_SCORECARD_SQL = _W + f"""

@@ -58,13 +58,14 @@ def null_tokens_to_null(df: DataFrame) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """Declared names, order and types; a text-typed source column is cast by name."""
+    """Declared names, order and types; a text-typed source column is cast by name, and a
+    column that the export lacks is null."""
     present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise ValueError(f"export lacks declared columns: {missing}")
     cols = []
     for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
         src = df.schema[f.name].dataType
         if src == f.dataType:
             cols.append(F.col(f.name))
@@ -81,6 +82,11 @@ def read_raw_parquet(spark: SparkSession, path: str) -> DataFrame:
     return null_tokens_to_null(conform(df))
 
 
+def present_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The columns that an export stored as Parquet really has, null tokens as NULL."""
+    return null_tokens_to_null(normalize_headers(spark.read.parquet(path)))
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw export as headed CSV: every field read as text (`""` is an escaped quote),
     then typed by the declared schema after the null tokens became NULL."""

@@ -4,9 +4,8 @@ Every cleaning step except the amount fill and cap looks at one row only, so it
 per micro-batch unchanged. The fill value and cap are settings of a running stream,
 taken from the latest batch cleaning audit: a median that moved with every file
 would rewrite lines already delivered. Exact copies (equal line_index and
-exported_at) are dropped with streaming deduplication whose state is bounded by a
-watermark on exported_at; copies are exported together, so a window of a day is
-ample. The sink is Spark's file sink, whose commit log makes output exactly-once
+exported_at) are dropped with streaming deduplication, which remembers the key of every
+line: an export may arrive weeks late, so no line is too old to be new. The sink is Spark's file sink, whose commit log makes output exactly-once
 across restarts; readers of the folder see committed files only.
 """
 
@@ -28,11 +27,9 @@ def clean_stream(
     brackets: DataFrame | Sequence[Bracket],
     amount_fill: float | None,
     amount_cap: float | None,
-    copy_window: str = "1 day",
 ) -> DataFrame:
     """Cleaned lines of a stream of raw rows, with order year and month for partitioning."""
-    timed = rows.withColumn("_event_time", F.col("exported_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", copy_window).dropDuplicatesWithinWatermark(list(EXPORT_ROW_KEY))
+    deduped = rows.dropDuplicates(list(EXPORT_ROW_KEY))
     lines = finish_lines(type_lines(deduped, status_map), read_brackets(brackets), amount_fill, amount_cap)
     return lines.select(*CLEANED_COLUMNS, F.year("order_date").alias("year"), F.month("order_date").alias("month"))
 

@@ -33,13 +33,13 @@ def _waves():
     return first, second
 
 
-def _run(spark, tmp_path, start):
+def _run(spark, tmp_path, start, waves=None):
     landing = str(tmp_path / "landing")
     os.makedirs(landing)
     checkpoint = str(tmp_path / "checkpoint")
     every = []
     n = 0
-    for wave in _waves():
+    for wave in waves or _waves():
         for rows in wave:
             df = spark.createDataFrame(rows, RAW_SCHEMA)
             every += rows
@@ -80,3 +80,12 @@ def test_clean_stream_drops_copies_and_keeps_versions(spark, tmp_path):
     by = {(r["line_index"], r["exported_at"].day): r for r in got}
     assert by[(3, 3)]["amount"] == 100.0 and by[(4, 3)]["order_date"] is None and by[(4, 3)]["status"] == "UNKNOWN"
     assert by[(5, 20)]["amount"] == 100.0
+
+
+def test_clean_stream_keeps_lines_exported_weeks_before_the_newest(spark, tmp_path):
+    out = str(tmp_path / "cleaned")
+    day = lambda d: dt.datetime(2022, 5, d, 12)
+    waves = ([[_row(1, "Shipped", day(21))], [_row(2, "Shipped", day(22))]], [[_row(3, "Shipped", day(2)), _row(1, "Shipped", day(21))]])
+    start = lambda landing, cp: start_clean_stream(spark, landing, out, STATUS_MAP, brackets_from_edges(), 100.0, 5000.0, checkpoint_dir=cp)
+    _run(spark, tmp_path, start, waves)
+    assert sorted(r["line_index"] for r in read_cleaned_stream_output(spark, out).collect()) == [1, 2, 3]
