@@ -109,7 +109,7 @@ def common_shingles(docs: DataFrame, sample_texts: int = 8192, least: int = 2, m
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 3) -> DataFrame:
+def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) -> DataFrame:
     """Per row of `docs` (doc_id, a whole number, and text): doc_id, n_shingles and component_id.
 
     Documents link if their sets have a Jaccard similarity of `percent` or more; component_id is the
