@@ -25,6 +25,7 @@ from orderlens.operators.cleaning import delivered_only
 # Executors need not have this package installed: its task functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PLACEHOLDER_DATE = dt.date(1970, 1, 1)
 SERIES_KEYS = (None, "sku", "category", "ship_state")
 
 
@@ -36,9 +37,14 @@ def _key(by: str | None) -> Column:
     return F.col(by).cast("string")
 
 
+def _dated(lines: DataFrame) -> DataFrame:
+    """Delivered lines with a date; the exports' placeholder for a missing one is none."""
+    return delivered_only(lines).where(F.col("order_date") != F.lit(PLACEHOLDER_DATE))
+
+
 def month_span(lines: DataFrame) -> tuple[dt.date, int] | None:
     """First month and number of months from the earliest to the latest delivered dated line."""
-    row = delivered_only(lines).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    row = _dated(lines).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
     if row["lo"] is None:
         return None
     lo, hi = row["lo"], row["hi"]
@@ -56,7 +62,7 @@ def _period(start: dt.date, t: Column) -> Column:
 
 def monthly_series(lines: DataFrame, by: str | None, start: dt.date) -> DataFrame:
     """Sparse (series_key, t, revenue) for months with sales, t counted from `start`."""
-    delivered = delivered_only(lines).where(F.col("order_date").isNotNull())
+    delivered = _dated(lines)
     if by is not None:
         delivered = delivered.where(F.col(by).isNotNull())
     return delivered.groupBy(_key(by).alias("series_key"), _month_index(start).alias("t")).agg(

@@ -126,12 +126,12 @@ def _series_sql(by: str | None) -> str:
     return f"""
 , span AS (SELECT date_trunc('month', min(order_date)) AS lo,
                   datediff('month', date_trunc('month', min(order_date)), date_trunc('month', max(order_date))) + 1 AS m
-           FROM delivered WHERE order_date IS NOT NULL),
+           FROM delivered WHERE order_date <> DATE '1970-01-01'),
 keys AS ({keys}),
 grid AS (SELECT k.series_key, CAST(t.t AS INTEGER) AS t FROM keys k, span, range(span.m) t(t)),
 sparse AS (SELECT {key} AS series_key, CAST(datediff('month', span.lo, date_trunc('month', order_date)) AS INTEGER) AS t,
                   sum(CAST(amount AS DECIMAL(38,6))) AS revenue
-           FROM delivered, span WHERE order_date IS NOT NULL{keep} GROUP BY 1, 2),
+           FROM delivered, span WHERE order_date <> DATE '1970-01-01'{keep} GROUP BY 1, 2),
 dense AS (SELECT g.series_key, g.t, coalesce(s.revenue, CAST(0 AS DECIMAL(38,6))) AS revenue
           FROM grid g LEFT JOIN sparse s ON s.series_key IS NOT DISTINCT FROM g.series_key AND s.t = g.t)
 """
