@@ -62,7 +62,7 @@ def _direct_holt_winters(y, s=12, h=3, a=0.3, b=0.1, g=0.1):
 def test_holt_winters_per_series_matches_direct_recursion(spark, odd_dir):
     lines = cleaned_lines(spark, odd_dir)
     got = forecasting.forecast_holt_winters(lines, by="category").toPandas()
-    pdf = lines.where("status_group = 'DELIVERED' AND order_date IS NOT NULL").select("category", "order_date", "amount").toPandas()
+    pdf = lines.where("status_group = 'DELIVERED' AND order_date <> DATE '1970-01-01'").select("category", "order_date", "amount").toPandas()
     pdf["month"] = pd.to_datetime(pdf["order_date"]).dt.to_period("M")
     months = pd.period_range(pdf["month"].min(), pdf["month"].max(), freq="M")
     assert len(months) >= 24
