@@ -48,6 +48,14 @@ def rows_with(docs: DataFrame, keys: DataFrame, key: str, how: str = "left_semi"
     return docs.join(F.broadcast(few) if keys.count() <= most else few, key, how)
 
 
+def broadcast_if_small(df: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """A table of a few numbers a row, sent whole to all executors if it has up to `most` rows.
+
+    It is counted, so it should be cheap to read. A larger one is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def filter_texts(docs: DataFrame, keep: Callable[[list], list[bool]]) -> DataFrame:
     """The rows of `docs`, all columns as they are, for whose texts `keep` says so."""
 
@@ -61,12 +69,16 @@ def filter_texts(docs: DataFrame, keep: Callable[[list], list[bool]]) -> DataFra
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows written once to the session's shared checkpoint folder, without their lineage.
 
-    Executors may be lost afterwards. The folder is `spark.checkpoint.dir`; a local session that
+    Executors may be lost afterwards. Spark deletes the shuffle files of earlier steps only when the
+    driver's JVM collects garbage, so it is asked to; otherwise a loop could fill the executors'
+    disks. The folder is `spark.checkpoint.dir`; a local session that
     names none gets a temporary one. Spark deletes the files with the DataFrame if
     `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
     """
     set_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    written = df.checkpoint()
+    df.sparkSession._jvm.System.gc()
+    return written
 
 
 def set_checkpoint_dir(spark: SparkSession) -> None:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import checkpointed
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_a_task: int = 20_000) -> DataFrame:
     """(node, root) for every node of the edges (a, b); the root is the component's least node.
 
     Every round ties the larger neighbours of a node to its least neighbour, then a node's smaller
-    neighbours to the least of them, until each component is a star around its root.
+    neighbours to the least of them, until each component is a star around its root. A task reads at
+    least `edges_a_task` edges, if there are as many, so that a small graph makes few shuffle files.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
     stars = checkpointed(edges.where("a <> b").select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
@@ -22,9 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if found == state:
             break
         state = found
+        stars = stars.coalesce(1 + found[0] // edges_a_task)
         both = stars.unionAll(stars.select(b.alias("a"), a.alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.join(lowest, "a").where(b > a).select(b.alias("a"), least.alias("b")).distinct()
+        large = both.join(lowest, "a").where(b > a).select(b.alias("a"), least.alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(lowest, "a")
         tied = small.where(b > least).select(b.alias("a"), least.alias("b")).unionAll(lowest.select("a", least.alias("b")))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import checkpointed, document_columns, row_groups, rows_with, words
+from orderlens.llm.common import broadcast_if_small, checkpointed, document_columns, row_groups, rows_with, words
 from orderlens.llm.graph import connected_components
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -132,12 +132,14 @@ def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) ->
     members = signed.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = _sets_of(docs, buckets.select("node").distinct().join(members, "node"))
 
-    groups = buckets.select("node").distinct().withColumn("root", F.col("node"))
+    groups = checkpointed(buckets.select("node").distinct().withColumn("root", F.col("node")))
     for turn in range(star_rounds + 1):
-        apart = buckets.join(groups, "node")
+        roots = broadcast_if_small(groups)
+        apart = buckets.join(roots, "node")
         near = _near_pairs(_star_pairs(apart, turn), sets, percent) if turn < star_rounds else _near_in_buckets(apart, sets, percent)
         links = _linked(checkpointed(near), sets, percent)
-        ends = links.join(groups.toDF("a", "a_root"), "a").join(groups.toDF("b", "b_root"), "b")
+        ends = links.join(roots.withColumnsRenamed({"node": "a", "root": "a_root"}), "a")
+        ends = ends.join(roots.withColumnsRenamed({"node": "b", "root": "b_root"}), "b")
         merged = connected_components(ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).toDF("root", "to")
         groups = checkpointed(groups.join(merged, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
 
