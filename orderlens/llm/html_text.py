@@ -2,13 +2,15 @@
 
 Markup is stripped so that every block of a page becomes a line. Summed over a sliding window, the
 lengths of the lines surge where the article begins and dive where it ends; the text between stays.
-Menus, adverts and the like, where their markup names them, and lines of links count as empty.
+Menus, adverts and the like, where their markup names them, and lines of links count as empty. An
+article element adds weight to its lines if it holds as much text as the page has outside of any.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -36,20 +38,20 @@ _OUTSIDE_NAMES = set(
 )
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
+def page_lines(page: str) -> list[tuple[str, int, bool, int]]:
     """The page's blocks in order: text, length of it outside links, whether the markup puts it
-    outside any article, and whether it stands in an article element."""
+    outside any article, and the number of the outermost article element around it, or 0."""
     page = _UNSEEN.sub(" ", _COMMENT.sub("", page))
-    lines: list[tuple[str, int, bool, bool]] = []
+    lines: list[tuple[str, int, bool, int]] = []
     open_tags: list[tuple[str, bool]] = []  # with whether the element starts a part outside the article
     parts: list[str] = []
-    free = links = outside = article = 0
+    free = links = outside = article = articles = 0
 
     def close_line() -> None:
         nonlocal free
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            lines.append((text, free, outside > 0, article > 0))
+            lines.append((text, free, outside > 0, articles if article else 0))
         parts.clear()
         free = 0
 
@@ -84,7 +86,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
             open_tags.append((tag, starts_outside))
             outside += starts_outside
             links += tag == "a"
-            article += tag in _ARTICLE
+            if tag in _ARTICLE:
+                articles += not article
+                article += 1
     parts.append(page[end:])
     free += 0 if links else len(page[end:].strip())
     close_line()
@@ -104,13 +108,19 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """The article's blocks, joined by a line break; empty for a null page or one without text.
 
     A stretch of lines begins where the window ahead holds text and ends where it holds none; it is
-    kept if some window in it reaches `surge` characters, or if no stretch does. If an article
-    element has text, only its lines count.
+    kept if some window in it reaches `surge` characters, or if no stretch does. Where an article
+    element holds at least as much text as stands outside of such elements, links in them count as
+    text, their stretches need not reach `surge`, and lines outside of them go. A smaller one, such
+    as a teaser beside an article in plain blocks, has no say.
     """
     lines = page_lines(page or "")
-    within = any(inside and not outside for _, _, outside, inside in lines)
-    kept = [not outside and (inside or not within) for _, _, outside, inside in lines]
-    lengths = [free if keep else 0 for (_, free, _, _), keep in zip(lines, kept)]
+    sizes: Counter[int] = Counter()
+    for text, free, outside, article in lines:
+        if not outside:
+            sizes[article] += len(text) if article else free
+    plain = sizes.pop(0, 0)
+    marked = bool(sizes) and max(sizes.values()) >= plain
+    lengths = [0 if outside else len(text) if marked and article else free for text, free, outside, article in lines]
     sums = [sum(lengths[i : i + window]) for i in range(len(lengths))]
     stretches: list[tuple[int, int]] = []
     start = None
@@ -120,10 +130,9 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
         elif start is not None and not total:
             stretches.append((start, i))
             start = None
-    high = [(a, b) for a, b in stretches if max(sums[a:b]) >= surge] or stretches
-    if within:
-        high = [(0, len(lines))]  # the element itself says where its article begins and ends
-    return "\n".join(lines[i][0] for a, b in high for i in range(a, b) if kept[i])
+    high = [(a, b) for a, b in stretches if max(sums[a:b]) >= surge or marked and any(line[3] for line in lines[a:b])]
+    chosen = (lines[i] for a, b in high or stretches for i in range(a, b))
+    return "\n".join(text for text, _, outside, article in chosen if not outside and (article or not marked))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:

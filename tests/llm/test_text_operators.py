@@ -135,6 +135,15 @@ def test_main_text_of_pages(spark):
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["", main_text(page)]
 
 
+def test_main_text_beside_a_teaser_in_an_article_element():
+    long = "A paragraph of the article with enough words in it to be seen as text."
+    teaser = "<article><h3><a href='/b'>Another story</a></h3><p>Read it too.</p></article>"
+    plain = f"<div><h1>Title</h1><div>{long}</div><div>{long}</div></div>"
+    for page in (plain + teaser, teaser * 9 + plain):
+        assert f"Title\n{long}\n{long}" in main_text(page)
+    assert main_text(f"<article><h1><a href='/a'>Title</a></h1><p>{long}</p></article><div>Some words below.</div>") == f"Title\n{long}"
+
+
 def test_licences(spark):
     rows = [
         (1, "Some prose here.\nReleased under the MIT License.\nMore prose."),
