@@ -144,6 +144,19 @@ def test_main_text_beside_a_teaser_in_an_article_element():
     assert main_text(f"<article><h1><a href='/a'>Title</a></h1><p>{long}</p></article><div>Some words below.</div>") == f"Title\n{long}"
 
 
+def test_main_text_within_misleading_markup():
+    long = "A paragraph of the article with enough words in it to be seen as text."
+    text, kept = f"<p>{long}</p><p>{long}</p>", f"{long}\n{long}"
+    comments = "<div class='comments'>" + f"<div class='comment'><p>{long}</p></div>" * 5 + "</div>"
+    assert main_text(f"<article class='post category-social'>{text}</article>{comments}") == kept
+    assert main_text(f"<div class='layout has-sidebar'><div>{text}</div><div class='sidebar'>{long}</div></div><footer>(c) us</footer>") == kept
+    assert main_text(f"<body><form id='aspnetForm'><nav>Menu</nav><div>{text}</div><div class='ad'>Buy!</div></form>") == kept
+    widgets = "".join(f"<div class='x-widget x-{i}'><p>{long}</p></div>" for i in range(3))
+    assert main_text(widgets) == f"{kept}\n{long}"
+    assert main_text(f"<html><head><title>T</title><meta charset='utf-8'><body>{text}") == kept
+    assert main_text(f"<p>{long}</p><svg class='icon' /><p>{long}</p><svg><text>Seen by nobody</text></svg>") == kept
+
+
 def test_licences(spark):
     rows = [
         (1, "Some prose here.\nReleased under the MIT License.\nMore prose."),
