@@ -39,7 +39,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of a document with its place in a sequence."""
+    """Every piece of a document: its token ids and their place in a sequence."""
     return pack_tokens(docs)
 
 

@@ -51,14 +51,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_tokens(docs: DataFrame) -> DataFrame:
-    """Sequences of 2048 tokens: each piece's place, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Sequences of 2048 tokens: each piece's token ids and place."""
+    # a bin holds up to 8 KB of ids, so a task holds fewer of them at once than of bare lengths
+    return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")), block=10_000)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into as few sequences as possible."""
-    return pack_tokens(read_table(spark, folder, "documents"))
+    """All documents packed into as few sequences as possible, with a checksum of each piece's ids."""
+    packed = pack_tokens(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import packed_sequences
 from orderlens.llm.graph import connected_components
 from orderlens.llm.mixing import mix_documents, repeat_documents
 from orderlens.llm.packing import best_fit, pack, token_pieces
@@ -98,6 +99,17 @@ def test_packing_round_trip(spark):
     assert len(rooms) <= 1.1 * total / 64 + 2
 
 
+def test_packed_sequences_hold_the_tokens(spark):
+    """The last stage of the pipeline keeps all that is needed to read the texts again."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {1: "A short text.", 2: "many words " * 3000}
+    packed = packed_sequences(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").collect()
+    ids = {key: [i for r in sorted(packed, key=lambda r: r.start) if r.doc_id == key for i in np.frombuffer(r.ids, "<u4")] for key in texts}
+    assert {key: tokenizer.decode(found[:-1]) for key, found in ids.items()} == texts
+
+
 def test_best_fit_bounds():
     assert sorted(map(sorted, best_fit([6, 4, 5, 5], 10))) == [[0, 1], [2, 3]]
     with pytest.raises(ValueError):
