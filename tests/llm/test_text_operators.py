@@ -164,7 +164,10 @@ def test_licences(spark):
         (3, "Nothing of the kind is said in this line."),
         (4, None),
         (5, ""),
+        (6, "Copyright 2020 Jane Doe. Licensed under the MIT License. See the LICENSE file for details."),
+        (7, "word " * 500 + "and this project is licensed under\nthe MIT License and may be changed " + "word " * 500),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("licence", F.lit("clash"))
+    assert {r.places for r in scan_licences(docs.where("doc_id <> 2")).collect()} == {1}
     found = sorted((r.doc_id, r.licence, r.score) for r in scan_licences(docs).collect())
-    assert found == [(1, "MIT", 1.0), (2, "CC-BY-4.0", 1.0), (2, "CC-BY-NC-4.0", 1.0)]
+    assert found == [(1, "MIT", 1.0), (2, "CC-BY-4.0", 1.0), (2, "CC-BY-NC-4.0", 1.0), (6, "MIT", 1.0), (7, "MIT", 1.0)]
