@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.licence_texts import LICENCE_TEXTS
+from orderlens.llm.licence_texts import LICENCE_TEXTS, NAMING_PAIRS
 
 
 def normalised_words(text: Column) -> Column:
@@ -44,6 +44,12 @@ def licence_templates(docs: DataFrame, texts: dict[str, list[str]], least: float
     return found.select(F.explode(sizes).alias("size"), "licence", "template")
 
 
+def _alike(grams: Column, template: Column, score: Column, least: float) -> Column:
+    """Whether the score suffices and the text has all pairs that name the template's licence."""
+    naming = F.filter(template, lambda pair: pair.rlike(NAMING_PAIRS))
+    return (score >= least) & (F.size(F.array_except(naming, grams)) == 0)
+
+
 def template_anchors(texts: dict[str, list[str]], least: float) -> list[tuple[str, int, int, str, list[str]]]:
     """(anchor, place, length, licence, template): pairs of words that lead to each template.
 
@@ -80,7 +86,7 @@ def notices_within(docs: DataFrame, texts: dict[str, list[str]], least: float) -
     window = F.slice("words", F.col("start") - F.col("first") + 1, F.col("length"))
     laid = met.withColumn("grams", bigrams(window)).drop("words")
     score = 2 * F.size(F.array_intersect("grams", "template")) / (F.size("grams") + F.size("template"))
-    alike = laid.withColumn("score", score).where(F.col("score") >= least).withColumn("end", F.col("start") + F.col("length"))
+    alike = laid.where(_alike(F.col("grams"), F.col("template"), score, least)).withColumn("score", score).withColumn("end", F.col("start") + F.col("length"))
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = alike.withColumn("opens", F.when(F.col("start") < reached, 0).otherwise(1))
@@ -95,7 +101,8 @@ def scan_licences(docs: DataFrame, least: float = 0.8, texts: dict[str, list[str
     the number of different units, or of different windows within the text, that reach `least`.
 
     A unit is a line or a paragraph between empty lines, at least half as long as the shortest
-    template and at most twice as long as the longest. It counts for the licence it resembles most. A document without a licence, and one whose text is null, has no row.
+    template and at most twice as long as the longest. It counts for the licence it resembles most, of those whose name and
+    version it gives if the template does. A document without a licence, and one whose text is null, has no row.
     Rows with equal doc_id count as one document.
     """
     texts = LICENCE_TEXTS if texts is None else texts
@@ -108,8 +115,9 @@ def scan_licences(docs: DataFrame, least: float = 0.8, texts: dict[str, list[str
     grams = worded.select("doc_id", bigrams(F.col("words")).alias("grams"))
     grams = grams.withColumn("size", F.coalesce(F.size("grams"), F.lit(0)))
     score = 2 * F.size(F.array_intersect("grams", "template")) / (F.col("size") + F.size("template"))
-    scored = grams.join(F.broadcast(templates), "size").select("doc_id", F.xxhash64("grams").alias("unit"), "licence", score.alias("score"))
-    nearest = scored.where(F.col("score") >= least).groupBy("doc_id", "unit").agg(F.max(F.struct("score", "licence")).alias("best"))
+    alike = grams.join(F.broadcast(templates), "size").where(_alike(F.col("grams"), F.col("template"), score, least))
+    scored = alike.select("doc_id", F.xxhash64("grams").alias("unit"), "licence", score.alias("score"))
+    nearest = scored.groupBy("doc_id", "unit").agg(F.max(F.struct("score", "licence")).alias("best"))
     whole = nearest.groupBy("doc_id", "best.licence").agg(F.max("best.score").alias("score"), F.count("*").alias("places"))
     both = whole.unionByName(notices_within(docs, texts, least))
     return both.groupBy("doc_id", "licence").agg(F.max("score").alias("score"), F.max("places").alias("places"))

@@ -21,6 +21,25 @@ _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
     " following conditions are met:"
 )
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
+    " disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+
+def _gnu_header(work: str, licence: str, version: str) -> str:
+    """The notice that the GNU licences ask for at the head of each file."""
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {licence} as published"
+        f" by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+
+
+#: Pairs of words that name a licence or its version: a text without them is not of that licence.
+NAMING_PAIRS = (
+    r"^(gnu|lesser|affero|mit|isc|bsd|apache|mozilla|attribution|noncommercial|sharealike|cc|nc|sa) |^library general| \w*\d\w*$"
+)
 
 LICENCE_TEXTS = {
     "MIT": [
@@ -32,6 +51,7 @@ LICENCE_TEXTS = {
         f"{_PERMISSION} {_MIT_NOTICE} {_MIT_WARRANTY}",
     ],
     "Apache-2.0": [
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
         'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"'
@@ -40,14 +60,38 @@ LICENCE_TEXTS = {
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "Licensed under the GNU General Public License v2.",
+        "GNU General Public License Version 2, June 1991",
+        _gnu_header("program", "General Public License", "2"),
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+        " version 2 as published by the Free Software Foundation.",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License v3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GNU General Public License Version 3, 29 June 2007",
+        _gnu_header("program", "General Public License", "3"),
+    ],
+    "LGPL-2.0": [
+        "GNU Library General Public License Version 2, June 1991",
+        _gnu_header("library", "Library General Public License", "2"),
+        _gnu_header("library", "Lesser General Public License", "2"),
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        _gnu_header("library", "Lesser General Public License", "2.1"),
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        _gnu_header("library", "Lesser General Public License", "3"),
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        _gnu_header("program", "Affero General Public License", "3"),
     ],
-    "BSD": ["Released under the BSD License.", "Licensed under the BSD 3-Clause License.", _BSD],
+    "BSD": ["Released under the BSD License.", "Licensed under the BSD 3-Clause License.", _BSD, _BSD_CONDITIONS],
     "ISC": ["Released under the ISC License.", _ISC],
     "MPL-2.0": [
         "Licensed under the Mozilla Public License, version 2.0.",

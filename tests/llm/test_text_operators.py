@@ -171,3 +171,20 @@ def test_licences(spark):
     assert {r.places for r in scan_licences(docs.where("doc_id <> 2")).collect()} == {1}
     found = sorted((r.doc_id, r.licence, r.score) for r in scan_licences(docs).collect())
     assert found == [(1, "MIT", 1.0), (2, "CC-BY-4.0", 1.0), (2, "CC-BY-NC-4.0", 1.0), (6, "MIT", 1.0), (7, "MIT", 1.0)]
+
+
+def test_licence_versions_are_told_apart(spark):
+    header = (
+        "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+        "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    )
+    expected = {
+        "GPL-2.0": header.format("program", "General Public License", "2"),
+        "GPL-3.0": header.format("program", "General Public License", "3"),
+        "LGPL-2.1": header.format("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": header.format("library", "Lesser General Public License", "3"),
+        "AGPL-3.0": header.format("program", "Affero General Public License", "3"),
+        "Apache-2.0": "                Apache License\n          Version 2.0, January 2004\n\n   TERMS AND CONDITIONS",
+    }
+    docs = spark.createDataFrame(list(expected.items()), "doc_id string, text string")
+    assert sorted((r.doc_id, r.licence) for r in scan_licences(docs).collect()) == [(name, name) for name in sorted(expected)]
