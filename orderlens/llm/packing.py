@@ -42,7 +42,7 @@ def _chunk_ids(path: str) -> Remembered:
         for chunk, fast in zip(chunks, plain):
             yield array.array("I", merger.encode_ordinary(chunk) if fast else next(slow).ids).tobytes()
 
-    return Remembered(encode)
+    return Remembered(encode, entries=200_000)
 
 
 def _fast_merger(path: str) -> tiktoken.Encoding | None:
@@ -138,7 +138,8 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
 def pack(items: DataFrame, capacity: int = 2048, full_at: float = 0.995, block: int = 50_000) -> DataFrame:
     """The rows of `items`, which have a positive `length`, with sequence_id and offset.
 
-    Offsets in a sequence are gapless from 0. A task packs at most `block` items or bins at once.
+    Offsets in a sequence are gapless from 0. A task packs at most `block` items or bins at once, and
+    fewer if their content takes more than 16 MB.
     Bins filled to `full_at` are done after a round; the others meet in later rounds, in as few
     tasks as blocks, until a round in one task, or one that saves under a hundredth of the bins.
     """
@@ -194,12 +195,14 @@ def _round(bins: DataFrame, capacity: int, block: int) -> DataFrame:
     return bins.mapInArrow(merge, bins.schema)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block: int) -> Iterator[pa.Table]:
+def _blocks(batches: Iterable[pa.RecordBatch], block: int, most_bytes: int = 2**24) -> Iterator[pa.Table]:
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    n_rows = n_bytes = 0
+    for batch in row_groups(batches):
         held.append(batch)
-        if sum(b.num_rows for b in held) >= block:
+        n_rows, n_bytes = n_rows + batch.num_rows, n_bytes + batch.nbytes
+        if n_rows >= block or n_bytes >= most_bytes:
             yield pa.Table.from_batches(held)
-            held = []
-    if sum(b.num_rows for b in held):
+            held, n_rows, n_bytes = [], 0, 0
+    if n_rows:
         yield pa.Table.from_batches(held)

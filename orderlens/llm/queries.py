@@ -27,8 +27,7 @@ def _part(of: int) -> Column:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a fifth of them is held out from learning."""
     docs = read_table(spark, folder, "documents")
-    labelled = docs.join(read_table(spark, folder, "labels"), "doc_id").where(_part(5) != 0)
-    scored = score_toxicity(docs, learn_toxicity(labelled.select("text", "toxic")))
+    scored = score_toxicity(docs, learn_toxicity(docs, read_table(spark, folder, "labels").where(_part(5) != 0)))
     return scored.select("doc_id", (_part(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -52,14 +51,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_tokens(docs: DataFrame) -> DataFrame:
     """Sequences of 2048 tokens: each piece's token ids and place."""
-    # a bin holds up to 8 KB of ids, so a task holds fewer of them at once than of bare lengths
-    return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")), block=10_000)
+    return pack(token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into as few sequences as possible, with a checksum of each piece's ids."""
-    packed = pack_tokens(read_table(spark, folder, "documents"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    # the checksum is taken first, so that only places, not the ids, pass through the packing
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ candidates of them all, so they are left out of the segments. A document that th
 segments with content also indexes each subset less one shingle, which finds segments that differ
 by one; if that is not enough either, it indexes single shingles, the rarest first.
 
+Documents with equal sets are one node, and only one document of each node is indexed and compared.
+
 Documents already known to be connected need no comparing. So each set that documents share is first
 compared with one of its documents, and what remains apart then in full. A comparison first looks at
 two bytes of each shingle, which can only overstate a similarity, and at whole shingles if need be.
@@ -24,11 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import broadcast_if_small, checkpointed, document_columns, row_groups, rows_with, words
+from orderlens.llm.common import broadcast_if_small, checkpointed, document_columns, row_groups, rows_with, with_columns, words
 from orderlens.llm.graph import connected_components
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+_LAST = np.uint64(1)  # this bit of a signature marks single shingles, which many documents may share
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -55,11 +58,11 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
     return sets
 
 
-def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, common: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
     """What to index a set under, so that sets with a similarity of `percent` or more meet.
 
-    `common` holds the shingles that many documents share, sorted by hash. Sizes form bands that
-    double; a set near the end of its band also joins the next one.
+    `common` holds the shingles that many documents share, sorted by hash, and `frequency` how many
+    those are. Sizes form bands that double; a set near the end of its band also joins the next one.
     """
     size = len(shingles)
     if not size:
@@ -67,7 +70,8 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
     largest_partner = 100 * size // percent
     at = np.searchsorted(common, shingles)
     is_common = (common[np.minimum(at, len(common) - 1)] == shingles) if len(common) else np.zeros(size, bool)
-    rare = shingles[~is_common]
+    rare, shared = shingles[~is_common], shingles[is_common]
+    shared = shared[np.argsort(frequency[at[is_common]], kind="stable")]
     out, singles = [], []
     for band in {size.bit_length(), largest_partner.bit_length()}:
         partner = min(largest_partner, 2**band - 1)
@@ -85,15 +89,13 @@ def signatures(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.nda
         several = np.repeat(counts > 1, counts)
         out.append(_mixed((np.repeat(subsets + places, counts) - rare)[several]))
         if len(starts) + np.count_nonzero(counts > 1) < needed:
-            rarest = np.concatenate([rare, shingles[is_common]])[:needed]
+            rarest = np.concatenate([rare, shared])[:needed]
             singles.append(_mixed(rarest ^ _mixed(salt)))
-    # the last bit tells single shingles, which many documents may share
-    last = np.uint64(1)
-    return np.unique(np.concatenate([np.concatenate(out) & ~last, *(found | last for found in singles)]))
+    return np.unique(np.concatenate([np.concatenate(out) & ~_LAST, *(found | _LAST for found in singles)]))
 
 
-def common_shingles(docs: DataFrame, sample_texts: int = 8192, least: int = 2, most: int = 1_000_000) -> np.ndarray:
-    """Shingles found in at least `least` texts of a random sample, sorted by hash.
+def common_shingles(docs: DataFrame, sample_texts: int = 8192, least: int = 2, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles found in at least `least` texts of a random sample, sorted by hash, and in how many.
 
     They only steer what documents are indexed under. Any list gives the same links, at another cost.
     """
@@ -105,8 +107,10 @@ def common_shingles(docs: DataFrame, sample_texts: int = 8192, least: int = 2, m
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
 
     counted = docs.select("text").sample(share, seed=1).mapInArrow(shingle, "shingle long").groupBy("shingle").count()
-    rows = counted.where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(most).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    rows = counted.where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(most).toPandas()
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows["count"].to_numpy(np.int64)[order]
 
 
 def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) -> DataFrame:
@@ -120,16 +124,25 @@ def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) ->
     docs = document_columns(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
-            index = [signatures(found, common.value, percent).tobytes() for found in sets]
-            columns = [rows.column("doc_id"), pa.array(_nodes(sets)), pa.array(list(map(len, sets)), pa.int64()), pa.array(index, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "n_shingles", "signatures"])
+            singles = [found[found & _LAST == _LAST].view(np.int64) for found in (signatures(s, *common.value, percent) for s in sets)]
+            sizes = pa.array(list(map(len, sets)), pa.int64())
+            yield with_columns(rows, ["doc_id"], node=pa.array(_nodes(sets)), n_shingles=sizes, singles=pa.array(singles, pa.list_(pa.int64())))
 
-    signed = checkpointed(docs.mapInArrow(sign, "doc_id long, node long, n_shingles long, signatures binary"))
-    buckets = _buckets(signed.where("doc_id is not null and n_shingles > 0"))
-    members = signed.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches):
+            sets = shingle_sets(rows.column("text").to_pylist())
+            subsets = [found[found & _LAST == 0] for found in (signatures(s, *common.value, percent) for s in sets)]
+            nodes = np.repeat(_nodes(sets), list(map(len, subsets)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(subsets).view(np.int64)), pa.array(nodes)], names=["signature", "node"])
+
+    signed = checkpointed(docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, singles array<long>"))
+    known = signed.where("doc_id is not null and n_shingles > 0")
+    members = checkpointed(known.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    subsets = rows_with(docs, members, "doc_id").select("text").mapInArrow(index, "signature long, node long")
+    buckets = _buckets(subsets, known.select(F.explode("singles").alias("signature"), "node").distinct())
     sets = _sets_of(docs, buckets.select("node").distinct().join(members, "node"))
 
     groups = checkpointed(buckets.select("node").distinct().withColumn("root", F.col("node")))
@@ -156,23 +169,14 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(found.tobytes()) for found in sets], np.uint64).view(np.int64)
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
-    """(low, high, node): the nodes that share a signature.
+def _buckets(subsets: DataFrame, singles: DataFrame) -> DataFrame:
+    """(low, high, node): the nodes that share a signature, given as rows (signature, node).
 
     Signatures whose nodes have the same least and greatest member are one bucket, named for these.
     """
-
-    def unfold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_groups(batches):
-            index = [np.frombuffer(found, np.int64) for found in rows.column("signatures").to_pylist()]
-            nodes = np.repeat(rows.column("node").to_numpy(), list(map(len, index)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(index)), pa.array(nodes)], names=["signature", "node"])
-
-    entries = signed.select("node", "signatures").mapInArrow(unfold, "signature long, node long")
-    # few documents share a subset of rare shingles, so each signature's nodes can meet in one task
+    # few nodes share a subset of rare shingles, so each signature's nodes can meet in one task
     together = Window.partitionBy("signature")
-    subsets = entries.where("signature & 1 = 0").withColumns({"low": F.min("node").over(together), "high": F.max("node").over(together)})
-    singles = entries.where("signature & 1 = 1")
+    subsets = subsets.withColumns({"low": F.min("node").over(together), "high": F.max("node").over(together)})
     ends = singles.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = subsets.where("low < high").unionByName(singles.join(ends, "signature"))
     return checkpointed(shared.select("low", "high", "node").distinct())

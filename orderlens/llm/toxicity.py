@@ -174,17 +174,27 @@ def context_strength(tokens: list[str], place: int) -> float:
     return strength
 
 
-def learn_toxicity(labelled: DataFrame, texts_per_label: int = 2000, chars_per_text: int = 20_000) -> ToxicityModel:
-    """Fit a model to rows with a text and a toxic label of 0 or 1; others take no part.
-
-    Per label, the texts with the lowest hashes are the sample, so memory is bounded and reruns
-    agree. With one label only, every text scores the same, under 0.5.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", texts_per_label: int = 2000, stretches: int = 10, chars: int = 2000
+) -> ToxicityModel:
+    """Fit a model to the texts of `docs` that `labels` (id, toxic) marks with 0 or 1.
+
+    Per label, the `texts_per_label` ids with the lowest hashes are the sample, so memory is bounded
+    and reruns agree. Only these texts are read and sent on. Equal texts count once. A text longer
+    than `stretches` times `chars` characters is represented by so many stretches of that length,
+    spread evenly from its beginning to its end. Null texts and other labels take no part. With one
+    label only, every text scores the same, under 0.5.
     """
-    known = labelled.select(F.substring("text", 1, chars_per_text).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = []
-    for label in (0, 1):
-        rows = known.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        sample += [(row["text"], label) for row in rows.orderBy(F.xxhash64("text"), "text").limit(texts_per_label).collect()]
+    marked = labels.select(labels[id_column].alias("id"), labels["toxic"].cast("int").alias("toxic")).where("id is not null")
+    first = [marked.where(F.col("toxic") == label).orderBy(F.xxhash64("id"), "id").limit(texts_per_label) for label in (0, 1)]
+    narrow = document_columns(docs, id_column, "text").toDF("id", "text").where("text is not null")
+    spread = F.transform(
+        F.sequence(F.lit(0), F.lit(stretches - 1)),
+        lambda i: F.substring("text", (1 + i * (F.length("text") - chars) / (stretches - 1)).cast("int"), F.lit(chars)),
+    )
+    part = F.when(F.length("text") <= stretches * chars, F.col("text")).otherwise(F.array_join(spread, "\n"))
+    chosen = narrow.join(F.broadcast(first[0].unionAll(first[1])), "id").select(part.alias("text"), "toxic")
+    sample = sorted({(row["text"], row["toxic"]) for row in chosen.collect()})
     texts, labels = [text for text, _ in sample], np.array([label for _, label in sample])
     if len(set(labels.tolist())) < 2:
         return ToxicityModel()

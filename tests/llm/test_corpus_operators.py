@@ -65,7 +65,8 @@ def test_similar_sets_share_a_signature_whatever_is_common():
         common = np.unique(rng.choice(np.union1d(a, b), rng.integers(0, len(a) + 1)))
         if len(b) and similar(a, b, 75):
             tried += 1
-            assert len(np.intersect1d(signatures(a, common, 75), signatures(b, common, 75)))
+            frequency = common.view(np.int64) % 5
+            assert len(np.intersect1d(signatures(a, common, frequency, 75), signatures(b, common, frequency, 75)))
     assert tried > 500
 
 

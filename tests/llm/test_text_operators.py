@@ -105,8 +105,11 @@ def test_toxicity_learns_terms_and_reads_context(spark, odd_docs):
     places = [a + b for a in ("north", "south", "upper", "lower", "inner") for b in ("field", "wood", "brook", "stone", "bridge", "hill")]
     neutral = [f"from {place} he goes home with a hat" for place in places]
     rude = [text.replace(" he", " grobnik he") for text in neutral]
-    labelled = spark.createDataFrame([(t, 0) for t in neutral] + [(t, 1) for t in rude] + [(None, 1), ("x", None)], "text string, toxic int")
-    model = learn_toxicity(labelled)
+    marked = [(t, 0) for t in neutral] + [(t, 1) for t in rude] + [(None, 1), ("x", None)]
+    texts = spark.createDataFrame([(i, t, 1) for i, (t, _) in enumerate(marked)], "doc_id long, text string, toxic int")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(marked)] + [(None, 1), (-1, 0)], "doc_id long, toxic int")
+    model = learn_toxicity(texts, labels)
+    assert learn_toxicity(texts.unionAll(texts).repartition(3), labels) == model
     docs = spark.createDataFrame(
         [(1, "you are a grobnik"), (2, "you are a gr0bnik!"), (3, "you are a grobnk"), (4, "a red fox"), (5, None)], "doc_id long, text string"
     )
@@ -117,7 +120,16 @@ def test_toxicity_learns_terms_and_reads_context(spark, odd_docs):
     bare = context_strength("what a grobnik he is".split(), 2)
     assert context_strength('he said "grobnik" once'.split(), 2) < bare < context_strength("you are a grobnik".split(), 3)
     assert score_toxicity(odd_docs, model).count() == odd_docs.count()
-    assert learn_toxicity(labelled.limit(0)) == ToxicityModel()
+    assert learn_toxicity(texts, labels.limit(0)) == learn_toxicity(texts.limit(0), labels) == ToxicityModel()
+
+
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    """The insult is made up for the test."""
+    filler = "the river runs past the old mill and the road goes on " * 600
+    rude = " ".join(f"{a}{b} grobnik" for a in ("north", "south", "upper", "lower") for b in ("field", "wood", "brook", "stone", "hill")) + " "
+    texts = spark.createDataFrame([(i, f"{i} {filler}" + 10 * rude * (i % 2)) for i in range(40)], "doc_id long, text string")
+    model = learn_toxicity(texts, texts.selectExpr("doc_id", "doc_id % 2 as toxic"))
+    assert [r.score > 0.5 for r in score_toxicity(texts.where("doc_id < 2"), model).orderBy("doc_id").collect()] == [False, True]
 
 
 def test_main_text_of_pages(spark):
