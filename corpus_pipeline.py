@@ -18,9 +18,7 @@ from orderlens.sources.tables import read_table, scratch_dir
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model learnt from the labelled ones does not call toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return drop_toxic(docs, learn_toxicity(labelled))
+    return drop_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def without_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
