@@ -125,9 +125,10 @@ def test_toxicity_learns_terms_and_reads_context(spark, odd_docs):
 
 def test_toxicity_learns_from_the_end_of_long_texts(spark):
     """The insult is made up for the test."""
-    filler = "the river runs past the old mill and the road goes on " * 600
-    rude = " ".join(f"{a}{b} grobnik" for a in ("north", "south", "upper", "lower") for b in ("field", "wood", "brook", "stone", "hill")) + " "
-    texts = spark.createDataFrame([(i, f"{i} {filler}" + 10 * rude * (i % 2)) for i in range(40)], "doc_id long, text string")
+    places = [a + b for a in ("north", "south", "upper", "lower", "inner") for b in ("field", "wood", "brook", "stone", "bridge", "hill")]
+    filler = " ".join(f"from {place} the road goes on to the mill" for place in places) * 30
+    rude = " ".join(f"{place} grobnik" for place in places) + " "
+    texts = spark.createDataFrame([(i, f"{i} {filler} " + 10 * rude * (i % 2)) for i in range(40)], "doc_id long, text string")
     model = learn_toxicity(texts, texts.selectExpr("doc_id", "doc_id % 2 as toxic"))
     assert [r.score > 0.5 for r in score_toxicity(texts.where("doc_id < 2"), model).orderBy("doc_id").collect()] == [False, True]
 
