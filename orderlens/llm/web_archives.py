@@ -231,8 +231,9 @@ def read_archives(packages: DataFrame, range_bytes: int = 2**22) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(records, schema=_SCHEMA)
 
     ranges = packages.select("path").mapInArrow(locate, "path string, start long, length long")
-    found = ranges.repartition("path", "start").mapInArrow(read, _COLUMNS)
-    return found
+    # with a number given, Spark does not merge the partitions, which look small before they are read
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, _COLUMNS)
 
 
 _SCHEMA = pa.schema(
