@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -69,14 +70,15 @@ def filter_texts(docs: DataFrame, keep: Callable[[list], list[bool]]) -> DataFra
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows written once to the session's shared checkpoint folder, without their lineage.
 
-    Executors may be lost afterwards. Spark deletes the shuffle files of earlier steps only when the
-    driver's JVM collects garbage, so it is asked to; otherwise a loop could fill the executors'
-    disks. The folder is `spark.checkpoint.dir`; a local session that
+    Executors may be lost afterwards. Spark deletes the shuffle files of earlier steps only when
+    neither Python nor the driver's JVM holds their DataFrames any more, so both are asked to collect
+    garbage; otherwise a loop could fill the executors' disks. The folder is `spark.checkpoint.dir`; a local session that
     names none gets a temporary one. Spark deletes the files with the DataFrame if
     `spark.cleaner.referenceTracking.cleanCheckpoints` is set.
     """
     set_checkpoint_dir(df.sparkSession)
     written = df.checkpoint()
+    gc.collect()
     df.sparkSession._jvm.System.gc()
     return written
 
