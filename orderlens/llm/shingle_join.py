@@ -13,7 +13,8 @@ Documents with equal sets are one node, and only one document of each node is in
 
 Documents already known to be connected need no comparing. So each set that documents share is first
 compared with one of its documents, and what remains apart then in full. A comparison first looks at
-two bytes of each shingle, which can only overstate a similarity, and at whole shingles if need be.
+small bit maps of the sets, which can only overstate a similarity, and at whole shingles if need be.
+Only the sets of pairs that pass are made again from their texts and moved.
 """
 
 from __future__ import annotations
@@ -122,35 +123,26 @@ def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) ->
     component_id is null.
     """
     docs = document_columns(docs, "doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
-            singles = [found[found & _LAST == _LAST].view(np.int64) for found in (signatures(s, *common.value, percent) for s in sets)]
-            sizes = pa.array(list(map(len, sets)), pa.int64())
-            yield with_columns(rows, ["doc_id"], node=pa.array(_nodes(sets)), n_shingles=sizes, singles=pa.array(singles, pa.list_(pa.int64())))
-
-    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_groups(batches):
-            sets = shingle_sets(rows.column("text").to_pylist())
-            subsets = [found[found & _LAST == 0] for found in (signatures(s, *common.value, percent) for s in sets)]
-            nodes = np.repeat(_nodes(sets), list(map(len, subsets)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(subsets).view(np.int64)), pa.array(nodes)], names=["signature", "node"])
+            added = {"node": _nodes(sets), "n_shingles": np.array(list(map(len, sets)), np.int64), "bits": list(map(bit_map, sets))}
+            yield with_columns(rows, ["doc_id"], **{name: pa.array(values) for name, values in added.items()})
 
-    signed = checkpointed(docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, singles array<long>"))
-    known = signed.where("doc_id is not null and n_shingles > 0")
-    members = checkpointed(known.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    subsets = rows_with(docs, members, "doc_id").select("text").mapInArrow(index, "signature long, node long")
-    buckets = _buckets(subsets, known.select(F.explode("singles").alias("signature"), "node").distinct())
-    sets = _sets_of(docs, buckets.select("node").distinct().join(members, "node"))
+    signed = checkpointed(docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, bits binary"))
+    members = signed.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    members = checkpointed(members)
+    buckets = _buckets(rows_with(docs, members, "doc_id"), percent)
+    compared = checkpointed(buckets.select("node").distinct().join(members, "node"))
+    maps = checkpointed(rows_with(signed, compared, "doc_id").select("node", F.struct("n_shingles", "bits").alias("map")))
 
     groups = checkpointed(buckets.select("node").distinct().withColumn("root", F.col("node")))
     for turn in range(star_rounds + 1):
         roots = broadcast_if_small(groups)
         apart = buckets.join(roots, "node")
-        near = _near_pairs(_star_pairs(apart, turn), sets, percent) if turn < star_rounds else _near_in_buckets(apart, sets, percent)
-        links = _linked(checkpointed(near), sets, percent)
+        near = _near_pairs(_star_pairs(apart, turn), maps, percent) if turn < star_rounds else _near_in_buckets(apart, maps, percent)
+        links = _linked(checkpointed(near), docs, compared, percent)
         ends = links.join(roots.withColumnsRenamed({"node": "a", "root": "a_root"}), "a")
         ends = ends.join(roots.withColumnsRenamed({"node": "b", "root": "b_root"}), "b")
         merged = connected_components(ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).toDF("root", "to")
@@ -169,31 +161,31 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(found.tobytes()) for found in sets], np.uint64).view(np.int64)
 
 
-def _buckets(subsets: DataFrame, singles: DataFrame) -> DataFrame:
-    """(low, high, node): the nodes that share a signature, given as rows (signature, node).
+def _buckets(docs: DataFrame, percent: int, salts: int = 1024) -> DataFrame:
+    """(low, high, node): the nodes that share a signature.
 
     Signatures whose nodes have the same least and greatest member are one bucket, named for these.
     """
-    # few nodes share a subset of rare shingles, so each signature's nodes can meet in one task
-    together = Window.partitionBy("signature")
-    subsets = subsets.withColumns({"low": F.min("node").over(together), "high": F.max("node").over(together)})
-    ends = singles.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = subsets.where("low < high").unionByName(singles.join(ends, "signature"))
-    return checkpointed(shared.select("low", "high", "node").distinct())
-
-
-def _sets_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, short, shingles) of one document per node: the first two bytes of each shingle, and all."""
-    chosen = rows_with(docs, checkpointed(members), "doc_id")
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
-            short = pa.array([(found >> np.uint64(48)).astype(np.uint16).tobytes() for found in sets], pa.binary())
-            whole = pa.array([found.tobytes() for found in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), short, whole], names=["node", "short", "shingles"])
-
-    return checkpointed(chosen.select("text").mapInArrow(gather, "node long, short binary, shingles binary"))
+            found = [signatures(shingles, *common.value, percent) for shingles in sets]
+            nodes = np.repeat(_nodes(sets), list(map(len, found)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(nodes)], names=["signature", "node"])
+
+    entries = docs.select("text").mapInArrow(index, "signature long, node long")
+    # few nodes share a subset of rare shingles, so these meet in one task; those of a single shingle
+    # may be many and are first dealt out
+    single = "signature & 1 = 1"
+    together = Window.partitionBy("signature", F.expr(f"if({single}, pmod(node, {salts}), 0)"))
+    ends = entries.withColumns({"low": F.min("node").over(together), "high": F.max("node").over(together)})
+    met = checkpointed(ends.where(f"low < high or {single}"))
+    singles = met.where(single)
+    ends = singles.groupBy("signature").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    shared = met.where(f"not ({single})").unionByName(singles.select("signature", "node").join(ends, "signature"))
+    return checkpointed(shared.select("low", "high", "node").distinct())
 
 
 def _star_pairs(apart: DataFrame, turn: int) -> DataFrame:
@@ -204,30 +196,28 @@ def _star_pairs(apart: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.greatest("node", "chosen.node").alias("a"), F.least("node", "chosen.node").alias("b")).distinct()
 
 
-def _near_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose short forms leave a link possible."""
-    short = sets.select("node", "short")
-    met = pairs.join(short.toDF("b", "b_short"), "b").join(short.toDF("a", "a_short"), "a")
+def _near_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bit maps leave a link possible."""
+    met = pairs.join(maps.toDF("b", "b_map"), "b").join(maps.toDF("a", "a_map"), "a")
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
-            forms = [[np.frombuffer(form, np.uint16) for form in rows.column(name).to_pylist()] for name in ("a_short", "b_short")]
-            near = [perhaps_similar(a, _marked(b), len(b), percent) for a, b in zip(*forms)]
-            yield rows.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            ends = [[_unpacked(found) for found in rows.column(name).to_pylist()] for name in ("a_map", "b_map")]
+            yield rows.select(["a", "b"]).filter(pa.array([perhaps_similar(*a, *b, percent) for a, b in zip(*ends)], pa.bool_()))
 
-    return met.select("a", "b", "a_short", "b_short").mapInArrow(choose, "a long, b long")
+    return met.select("a", "b", "a_map", "b_map").mapInArrow(choose, "a long, b long")
 
 
-def _near_in_buckets(apart: DataFrame, sets: DataFrame, percent: int, block: int = 64) -> DataFrame:
-    """All pairs of nodes in a bucket that are not connected and whose short forms leave a link possible.
+def _near_in_buckets(apart: DataFrame, maps: DataFrame, percent: int, block: int = 64) -> DataFrame:
+    """All pairs of nodes in a bucket that are not connected and whose bit maps leave a link possible.
 
     A bucket's nodes form blocks, and each two blocks of it meet, so that no task holds a whole
     bucket and no row stands for a single pair.
     """
     several = apart.groupBy("low", "high").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"]).join(sets.select("node", "short"), "node")
+    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"]).join(maps, "node")
     nodes = nodes.withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + n div {block})"))
-    blocks = nodes.groupBy("low", "high", "part", "n").agg(F.collect_list(F.struct("node", "root", "short")).alias("nodes"))
+    blocks = nodes.groupBy("low", "high", "part", "n").agg(F.collect_list(F.struct("node", "root", "map")).alias("nodes"))
     large = blocks.where(f"n >= {block}").select("low", "high", "part", "nodes")
     across = large.toDF("low", "high", "a", "some").join(large.toDF("low", "high", "b", "others"), ["low", "high"]).where("a < b")
     met = across.select("some", "others").unionAll(blocks.select("nodes", F.lit(None).cast(blocks.schema["nodes"].dataType)))
@@ -236,11 +226,11 @@ def _near_in_buckets(apart: DataFrame, sets: DataFrame, percent: int, block: int
         for rows in row_groups(batches, 16):
             pairs = set()
             for some, others in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                forms = [(n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in others or some]
-                for node, root, form in ((n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in some):
-                    marked = _marked(form)
-                    for other, other_root, other_form in forms:
-                        if root != other_root and (others or node > other) and perhaps_similar(other_form, marked, len(form), percent):
+                second = [(n["node"], n["root"], *_unpacked(n["map"])) for n in others or some]
+                first = [(n["node"], n["root"], *_unpacked(n["map"])) for n in some] if others else second
+                for node, root, *own in first:
+                    for other, other_root, *its in second:
+                        if root != other_root and (others or node > other) and perhaps_similar(*own, *its, percent):
                             pairs.add((max(node, other), min(node, other)))
             columns = [pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
@@ -248,11 +238,19 @@ def _near_in_buckets(apart: DataFrame, sets: DataFrame, percent: int, block: int
     return met.mapInArrow(choose, "a long, b long").distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar. Only the sets of these pairs are moved."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    whole = rows_with(sets.select("node", "shingles"), nodes, "node")
-    met = pairs.join(whole.toDF("b", "b_set"), "b").join(whole.toDF("a", "a_set"), "a")
+def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar; `members` has the doc_id of one document per node."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = rows_with(docs, checkpointed(rows_with(members, nodes, "node")), "doc_id")
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches):
+            sets = shingle_sets(rows.column("text").to_pylist())
+            whole = pa.array([found.tobytes() for found in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), whole], names=["node", "shingles"])
+
+    sets = checkpointed(texts.select("text").mapInArrow(gather, "node long, shingles binary"))
+    met = pairs.join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
@@ -262,19 +260,30 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met.select("a", "b", "a_set", "b_set").mapInArrow(choose, "a long, b long")
 
 
-def _marked(form: np.ndarray) -> np.ndarray:
-    marks = np.zeros(2**16, bool)
-    marks[form] = True
-    return marks
+def bit_map(shingles: np.ndarray) -> bytes:
+    """The last bits of the shingles as marks, three to six times as many as there are shingles."""
+    marks = np.zeros(max(8, 1 << (3 * len(shingles)).bit_length()), bool)
+    marks[shingles & np.uint64(len(marks) - 1)] = True
+    return np.packbits(marks, bitorder="little").tobytes()
+
 
+def _unpacked(row: dict) -> tuple[int, np.ndarray]:
+    return row["n_shingles"], np.frombuffer(row["bits"], np.uint8)
 
-def perhaps_similar(form: np.ndarray, marks: np.ndarray, size: int, percent: int) -> bool:
-    """False only if two sets cannot have a similarity of `percent`, given the first two bytes of the
-    one's shingles, and the marks and the size of the other."""
-    if 100 * min(len(form), size) < percent * max(len(form), size):
+
+def perhaps_similar(size: int, bits: np.ndarray, other_size: int, other_bits: np.ndarray, percent: int) -> bool:
+    """False only if two sets cannot have a similarity of `percent`, given their sizes and bit maps.
+
+    A larger map folds onto a smaller one. The marks of both are no more than their union has members.
+    """
+    if 100 * min(size, other_size) < percent * max(size, other_size):
         return False
-    shared = min(np.count_nonzero(marks[form]), size)
-    return 100 * shared >= percent * (len(form) + size - shared)
+    while len(bits) > len(other_bits):
+        bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+    while len(other_bits) > len(bits):
+        other_bits = other_bits[: len(other_bits) // 2] | other_bits[len(other_bits) // 2 :]
+    union = int(np.bitwise_count(bits | other_bits).sum())
+    return 100 * (size + other_size - union) >= percent * union
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
