@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_decimal, parse_flag, parse_order_date, parse_quantity
 from orderlens.functions.quantiles import exact_quantiles, interpolate, order_statistics, quantile_ranks
 from orderlens.functions.text import UNKNOWN, as_column, standardize_text
-from orderlens.sources.tables import collect_bounded, scratch_dir
+from orderlens.sources.tables import collect_bounded, scratch_dir, staged
 
 # Text columns that are upper-cased, stripped and given UNKNOWN when missing.
 TEXT_DIMENSIONS = (
@@ -68,7 +68,12 @@ DELIVERED = "DELIVERED"
 def remove_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drops rows repeating another row in every column (nulls equal), or in `subset`
     when the caller knows those columns identify a row."""
-    return df.dropDuplicates(list(subset)) if subset else df.dropDuplicates()
+    if not subset:
+        return df.dropDuplicates()
+    # a plain aggregate: unlike dropDuplicates with a subset, its plan may stand on both
+    # sides of a set operation, and columns nobody reads are still pruned
+    others = [F.first(c).alias(c) for c in df.columns if c not in subset]
+    return df.groupBy(*subset).agg(*others).select(*df.columns) if others else df.distinct()
 
 
 def parse_dates(df: DataFrame, column: str = "order_date") -> DataFrame:
@@ -222,37 +227,81 @@ def drop_sparse_columns(df: DataFrame, threshold: float = 0.5) -> tuple[DataFram
     return df.drop(*dropped), dropped
 
 
-def impute_numeric(df: DataFrame, columns: Sequence[str], strategy: str = "median") -> DataFrame:
-    """Fills NULLs by the column mean, exact median or zero (unknown strategies mean median)."""
-    columns = [c for c in columns if c in df.columns]
+def numeric_fills(df: DataFrame, columns: Sequence[str], strategy: str = "median") -> dict[str, float | None]:
+    """What NULLs of each column become: its mean, exact median or zero (unknown strategies
+    mean median); None for a column without values."""
     if not columns:
-        return df
+        return {}
     if strategy == "zero":
-        fills = {c: 0.0 for c in columns}
-    elif strategy == "mean":
+        return {c: 0.0 for c in columns}
+    if strategy == "mean":
         row = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
-        fills = {c: row[c] for c in columns}
-    else:
-        q = exact_quantiles(df, {c: [0.5] for c in columns})
-        fills = {c: q[c][0] for c in columns}
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(fills[c])) if fills[c] is not None else F.col(c) for c in columns})
+        return {c: row[c] for c in columns}
+    return {c: q[0] for c, q in exact_quantiles(df, {c: [0.5] for c in columns}).items()}
 
 
-def impute_categorical(df: DataFrame, columns: Sequence[str], strategy: str = "mode") -> DataFrame:
-    """`mode`: the most frequent value, the smallest on ties, UNKNOWN without values.
-    Any other strategy fills UNKNOWN. Modes come from one partially aggregated count per
-    (column, value), so a hot value never gathers its rows in one task."""
-    columns = [c for c in columns if c in df.columns]
-    if not columns:
-        return df
+def categorical_fills(df: DataFrame, columns: Sequence[str], strategy: str = "mode") -> dict[str, str]:
+    """What NULLs of each text column become. `mode`: the most frequent value, the smallest on
+    ties, UNKNOWN without values. Any other strategy: UNKNOWN. Modes come from one partially
+    aggregated count per (column, value), so a hot value never gathers its rows in one task."""
     fills = {c: UNKNOWN for c in columns}
-    if strategy == "mode":
-        stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("s")).select("s.*")
-        counts = stacked.where(F.col("v").isNotNull()).groupBy("c", "v").count()
+    if strategy == "mode" and columns:
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))
+        counts = df.select(cells.alias("s")).select("s.*").where(F.col("v").isNotNull()).groupBy("c", "v").count()
         best = counts.groupBy("c").agg(F.min_by("v", F.struct(-F.col("count"), F.col("v"))).alias("v")).collect()
-        for r in best:
-            fills[r["c"]] = r["v"]
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(fills[c]).cast(df.schema[c].dataType)) for c in columns})
+        fills.update({r["c"]: r["v"] for r in best})
+    return fills
+
+
+def impute(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
+    """Replaces the NULLs of each named column by its fill, cast to the column's type."""
+    filled = {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in fills.items() if v is not None}
+    return df.withColumns(filled) if filled else df
+
+
+def impute_numeric(df: DataFrame, columns: Sequence[str], strategy: str = "median") -> DataFrame:
+    """Fills NULLs of the columns that exist as `numeric_fills` says."""
+    return impute(df, numeric_fills(df, [c for c in columns if c in df.columns], strategy))
+
+
+def impute_categorical(df: DataFrame, columns: Sequence[str], strategy: str = "mode") -> DataFrame:
+    """Fills NULLs of the columns that exist as `categorical_fills` says."""
+    return impute(df, categorical_fills(df, [c for c in columns if c in df.columns], strategy))
+
+
+@dataclass
+class FilledLines:
+    """Lines without gaps, the columns given up as too sparse, and what filled the others."""
+
+    lines: DataFrame
+    dropped: list[str]
+    fills: dict[str, object]
+
+
+def fill_missing_values(
+    rows: DataFrame,
+    numeric: Sequence[str] = ("qty", "amount"),
+    keep: Sequence[str] = ("line_index", "order_date", "customer_id", "exported_at"),
+    numeric_strategy: str = "median",
+    categorical_strategy: str = "mode",
+    threshold: float = 0.5,
+) -> FilledLines:
+    """Fills the gaps of the raw export; every row stays, repeats included.
+
+    `numeric` columns are read as numbers, unreadable text being a gap. Columns whose share of
+    gaps is above `threshold` become NULL throughout. Those in `keep` pass unchanged. Only
+    columns with gaps are counted or ranked, all in the same passes.
+    """
+    typed = rows.withColumns({c: parse_decimal(c) for c in numeric})
+    judged = [c for c in typed.columns if c not in keep]
+    n, nulls = null_counts(typed, judged)
+    dropped = sparse_columns(n, nulls, threshold)
+    gaps = [c for c in judged if nulls[c] and c not in dropped]
+    fills = numeric_fills(typed, [c for c in gaps if c in numeric], numeric_strategy)
+    fills |= categorical_fills(typed, [c for c in gaps if c not in numeric], categorical_strategy)
+    empty = {c: F.lit(None).cast(typed.schema[c].dataType) for c in dropped}
+    filled = impute(typed, fills)
+    return FilledLines(filled.withColumns(empty) if empty else filled, dropped, fills)
 
 
 def cap_value(df: DataFrame, column: str, percentile: float = 0.99) -> float | None:
@@ -477,6 +526,25 @@ def clean_order_lines(
 EXPORT_ROW_KEY = ("line_index", "exported_at")
 
 
+def _known_amounts(raw: DataFrame, cap_percentile: float) -> tuple[DataFrame, float | None, float | None]:
+    """The amounts as exported, one for each line version, with their fill value and cap.
+
+    Lines are deduplicated once; what is left, one number a line, is staged for the passes that
+    look for the two values."""
+    once = remove_duplicates(raw.select(*EXPORT_ROW_KEY, "amount")).select(parse_decimal("amount").alias("amount"))
+    known = staged(once, "amounts")
+    rows, n, low, high = known.agg(F.count(F.lit(1)), F.count("amount"), F.min("amount"), F.max("amount")).first()
+    return known, *median_and_filled_quantile(known, "amount", rows, n, low, high, cap_percentile)
+
+
+def report_amounts(raw: DataFrame, cap_percentile: float = 0.99) -> DataFrame:
+    """The amounts of the cleaned lines, filled and capped, and no other column: for reports on
+    prices, which search them several times."""
+    known, median, cap = _known_amounts(raw, cap_percentile)
+    amount = F.coalesce(F.col("amount"), F.lit(median)) if median is not None else F.col("amount")
+    return known.select(cap_expression(amount, cap).alias("amount"))
+
+
 def report_lines(
     raw: DataFrame,
     status_map: DataFrame | Mapping[str, str],
@@ -487,16 +555,14 @@ def report_lines(
 ) -> DataFrame:
     """Cleaned lines as a lazy plan for one report, which reads only the columns it uses.
 
-    Copies are recognised by EXPORT_ROW_KEY, so no other column is compared, and nothing
-    is written. The fill value and cap of the amounts come from that key and the amounts
-    alone. With `amounts` False they are not looked for, and the result has no column
-    derived from an amount. No column is dropped for being sparse.
+    Copies are recognised by EXPORT_ROW_KEY, so no other column is compared. The fill value
+    and cap of the amounts come from that key and the amounts alone. With `amounts` False
+    they are not looked for, and the result has no column derived from an amount. No column
+    is dropped for being sparse.
     """
     median = cap = None
     if amounts:
-        known = remove_duplicates(raw.select(*EXPORT_ROW_KEY, "amount")).select(parse_decimal("amount").alias("amount"))
-        rows, n, low, high = known.agg(F.count(F.lit(1)), F.count("amount"), F.min("amount"), F.max("amount")).first()
-        median, cap = median_and_filled_quantile(known, "amount", rows, n, low, high, cap_percentile)
+        _, median, cap = _known_amounts(raw, cap_percentile)
     lines = finish_lines(typed_lines(raw, status_map, EXPORT_ROW_KEY), read_brackets(brackets), median, cap)
     derived = () if amounts else ("amount", "total_value", "revenue_category")
     return lines.select(*(c for c in CLEANED_COLUMNS if c not in derived))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import MONEY
+from orderlens.functions.money import mean_amount
 from orderlens.functions.quantiles import column_ranges, exact_quantiles
 from orderlens.operators.cleaning import add_date_features
 
@@ -19,15 +19,10 @@ PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 CORRELATION_COLUMNS = ("qty", "amount", "total_value", "year", "month", "day", "week_number", "quarter")
 
 
-def _exact_mean(c: str):
-    col = F.col(c)
-    return F.try_divide(F.sum(col.cast(MONEY)).cast("double"), F.count(col).cast("double"))
-
-
 def price_statistics(lines: DataFrame, column: str = "amount") -> DataFrame:
     """Mean, median, sample deviation, extremes and quartiles of the amounts (one row)."""
     row = lines.agg(
-        F.count(column).alias("n"), _exact_mean(column).alias("mean"), F.stddev_samp(column).alias("std"), F.min(column).alias("min"), F.max(column).alias("max")
+        F.count(column).alias("n"), mean_amount(column).alias("mean"), F.stddev_samp(column).alias("std"), F.min(column).alias("min"), F.max(column).alias("max")
     ).first()
     q1, median, q3 = exact_quantiles(lines, [0.25, 0.5, 0.75], column, ranges={column: (row["n"], row["min"], row["max"])})[column]
     std = row["std"] if row["n"] and row["n"] > 1 and row["std"] is not None and not math.isnan(row["std"]) else None
@@ -56,7 +51,7 @@ def price_percentiles(lines: DataFrame, column: str = "amount", percentiles: Seq
 def price_histogram(lines: DataFrame, column: str = "amount", bins: int = 50) -> DataFrame:
     """Equal-width bins from min to max (the last bin closed), with counts; the mean and
     exact median of all amounts repeat on every row. A constant column is widened by 0.5."""
-    row = lines.agg(F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi"), _exact_mean(column).alias("mean")).first()
+    row = lines.agg(F.count(column).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi"), mean_amount(column).alias("mean")).first()
     spark = lines.sparkSession
     if not row["n"]:
         return spark.createDataFrame([], "bin INT, bin_start DOUBLE, bin_end DOUBLE, lines BIGINT, mean_amount DOUBLE, median_amount DOUBLE")
@@ -204,7 +199,7 @@ def numeric_summary(lines: DataFrame, columns: Sequence[str] = NUMERIC_SUMMARY_C
     df = lines.select(*[F.col(c).cast("double").alias(c) for c in cols])
     aggs = []
     for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"n{i}"), _exact_mean(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs += [F.count(c).alias(f"n{i}"), mean_amount(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
     ranges = {c: (row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
     q = exact_quantiles(df, {c: [0.25, 0.5, 0.75] for c in cols}, ranges=ranges)

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import MONEY
+from orderlens.functions.money import revenue
 from orderlens.operators.cleaning import delivered_only
 
 # Executors need not have this package installed: its task functions travel by value.
@@ -66,7 +66,7 @@ def monthly_series(lines: DataFrame, by: str | None, start: dt.date) -> DataFram
     if by is not None:
         delivered = delivered.where(F.col(by).isNotNull())
     return delivered.groupBy(_key(by).alias("series_key"), _month_index(start).alias("t")).agg(
-        F.sum(F.col("amount").cast(MONEY)).alias("revenue")
+        revenue().alias("revenue")
     )
 
 
@@ -112,10 +112,11 @@ def _left(keys: DataFrame, values: DataFrame) -> DataFrame:
 
 def holt_winters(y: np.ndarray, season: int, horizon: int, alpha: float, beta: float, gamma: float) -> np.ndarray:
     """Additive Holt-Winters forecasts h = 1..horizon, started from the first season's
-    mean and offsets and the per-step change between the first two seasons' means."""
+    mean and offsets and the per-step change between the first two seasons' means.
+    `y` is one series, or many side by side with a row per month."""
     s, n = season, len(y)
-    level = y[:s].mean()
-    trend = (y[s : 2 * s].mean() - level) / s
+    level = y[:s].mean(axis=0)
+    trend = (y[s : 2 * s].mean(axis=0) - level) / s
     seasonal = list(y[:s] - level)
     for t in range(s, n):
         new_level = alpha * (y[t] - seasonal[t - s]) + (1 - alpha) * (level + trend)
@@ -126,14 +127,13 @@ def holt_winters(y: np.ndarray, season: int, horizon: int, alpha: float, beta: f
 
 
 def linear_line(y: np.ndarray, horizon: int) -> np.ndarray:
+    """The least-squares line of `y`, one series or many side by side, at the months that follow."""
     m = len(y)
-    t = np.arange(m, dtype=float)
     if m == 1:
-        return np.repeat(y[0], horizon)
-    st, stt = t.sum(), (t * t).sum()
-    slope = (m * (t * y).sum() - st * y.sum()) / (m * stt - st * st)
-    intercept = (y.sum() - slope * st) / m
-    return intercept + slope * np.arange(m, m + horizon)
+        return np.repeat(y, horizon, axis=0)
+    t = np.arange(m) - (m - 1) / 2
+    slope = t @ y / (t @ t)
+    return np.array([y.mean(axis=0) + slope * (m + h - (m - 1) / 2) for h in range(horizon)])
 
 
 def forecast_holt_winters(
@@ -182,8 +182,48 @@ def revenue_moving_average(lines: DataFrame, by: str | None = None, months: int
     grid = series_keys(lines, by).select("series_key", F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias("t"))
     sparse = monthly_series(lines, by, start).withColumnRenamed("series_key", "_vkey").withColumnRenamed("t", "_vt")
     dense = grid.join(sparse, grid["series_key"].eqNullSafe(sparse["_vkey"]) & (grid["t"] == sparse["_vt"]), "left").select(
-        "series_key", "t", F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY)).alias("revenue")
+        "series_key", "t", F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue")
     )
     w = Window.partitionBy("series_key").orderBy("t").rowsBetween(-(months - 1), 0)
     avg = (F.sum("revenue").over(w) / F.count(F.lit(1)).over(w)).cast("double")
     return dense.select("series_key", _period(start, F.col("t")).alias("period"), F.col("revenue").cast("double").alias("revenue"), avg.alias("moving_average"))
+
+
+def forecast_backtest(lines: DataFrame, by: str | None = "sku", holdout: int = 3, season: int = 12) -> DataFrame:
+    """How far both forecasts miss the last `holdout` months when they see only the earlier ones.
+
+    Per series and model: mean_abs_error, error_percent of the revenue in those months, and chosen,
+    true for the model with the smaller error (the line, if they agree to a millionth). Each series
+    travels as one short list of its months, and a task computes many series at once.
+    """
+    schema = "series_key STRING, model STRING, mean_abs_error DOUBLE, error_percent DOUBLE, chosen BOOLEAN"
+    span = month_span(lines)
+    if span is None or span[1] <= holdout:
+        return lines.sparkSession.createDataFrame([], schema)
+    start, m = span
+    sparse = monthly_series(lines, by, start).groupBy("series_key").agg(
+        F.collect_list("t").alias("months"), F.collect_list(F.col("revenue").cast("double")).alias("revenue")
+    )
+    series = _left(series_keys(lines, by), sparse)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            y = np.zeros((m, len(batch)))
+            for column, (months, revenue) in enumerate(zip(batch["months"], batch["revenue"])):
+                if months is not None:
+                    y[months, column] = revenue
+            seen, hidden = y[:-holdout], y[-holdout:]
+            line = linear_line(seen, holdout)
+            smoothed = line if len(seen) < 2 * season else holt_winters(seen, season, holdout, 0.3, 0.1, 0.1)
+            errors = [np.abs(forecast - hidden).sum(axis=0) for forecast in (line, smoothed)]
+            total = np.abs(hidden).sum(axis=0)
+            prefers_line = errors[0] - errors[1] <= 1e-6 * np.maximum(*errors)
+            for model, error, chosen in zip(("linear", "holt_winters"), errors, (prefers_line, ~prefers_line)):
+                percent = np.divide(100 * error, total, out=np.full(len(total), np.nan), where=total > 0)
+                values = {"model": model, "mean_abs_error": error / holdout, "error_percent": percent, "chosen": chosen}
+                yield pd.DataFrame({"series_key": batch["series_key"], **values})
+
+    judged = series.mapInPandas(judge, schema)
+    return judged.withColumn("error_percent", F.nanvl("error_percent", F.lit(None).cast("double")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
-from orderlens.functions.money import MONEY, percent
+from orderlens.functions.money import mean_amount, percent
 
 
 def simple_type(dt) -> str:
@@ -91,7 +91,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         if c in numeric:
             x = F.col(c).cast("double")
             aggs += [
-                F.try_divide(F.sum(x.cast(MONEY)).cast("double"), F.count(x).cast("double")).alias(f"_m{i}"),
+                mean_amount(x).alias(f"_m{i}"),
                 F.stddev_samp(x).alias(f"_s{i}"),
                 F.min(x).alias(f"_lo{i}"),
                 F.max(x).alias(f"_hi{i}"),

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import MONEY, mean_amount, percent, revenue
+from orderlens.functions.money import mean_amount, percent, revenue
 from orderlens.functions.quantiles import column_ranges, order_statistics
 from orderlens.operators.cleaning import delivered_only
 
@@ -85,23 +85,20 @@ def top_k_revenue(totals: DataFrame, k: int, n: int) -> float:
     if k <= 0 or n == 0:
         return 0.0
     if k >= n:
-        return totals.agg(F.sum(F.col("total_revenue").cast(MONEY)).cast("double")).first()[0] or 0.0
+        return totals.agg(revenue("total_revenue")).first()[0] or 0.0
     ranges = column_ranges(totals, ["total_revenue"])
     t = order_statistics(totals, {"total_revenue": [n - k]}, ranges)["total_revenue"][n - k]
     above = totals.where(F.col("total_revenue") > F.lit(t)).agg(
-        F.count(F.lit(1)).alias("c"), F.sum(F.col("total_revenue").cast(MONEY)).alias("s")
+        F.count(F.lit(1)).alias("c"), revenue("total_revenue").alias("s")
     ).first()
-    from decimal import Decimal
-
-    s = above["s"] or Decimal(0)
-    return float(s + Decimal(k - above["c"]) * Decimal(repr(t)).quantize(Decimal("0.000001")))
+    return (above["s"] or 0.0) + (k - above["c"]) * t
 
 
 def product_concentration(lines: DataFrame, fractions=(0.01, 0.05)) -> DataFrame:
     """Percent of delivered revenue earned by the top floor(n * f) SKUs."""
     totals = totals_by(lines, "sku").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        agg = totals.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("total_revenue").cast(MONEY)).cast("double").alias("t")).first()
+        agg = totals.agg(F.count(F.lit(1)).alias("n"), revenue("total_revenue").alias("t")).first()
         n, total = agg["n"], agg["t"] or 0.0
         out = [n]
         for f in fractions:
@@ -120,11 +117,10 @@ def state_concentration(lines: DataFrame, counts=(3, 5)) -> DataFrame:
     The ranking window runs over one row per state."""
     totals = totals_by(lines, "ship_state")
     rank = F.row_number().over(Window.orderBy(F.desc("total_revenue"), F.asc("ship_state")))
-    money = F.col("total_revenue").cast(MONEY)
     ranked = totals.withColumn("rank", rank)
     agg = ranked.agg(
-        F.sum(money).cast("double").alias("t"),
-        *[F.sum(F.when(F.col("rank") <= k, money)).cast("double").alias(f"s{k}") for k in counts],
+        revenue("total_revenue").alias("t"),
+        *[revenue(F.when(F.col("rank") <= k, F.col("total_revenue"))).alias(f"s{k}") for k in counts],
     )
     cols = []
     for k in counts:
@@ -139,7 +135,7 @@ def category_share(lines: DataFrame, top_n: int | None = None) -> DataFrame:
     order = [F.desc("total_revenue"), F.asc("category")]
     kept = totals.orderBy(*order).limit(top_n) if top_n else totals
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
-    whole = F.sum(F.col("total_revenue").cast(MONEY)).over(Window.partitionBy()).cast("double")
+    whole = F.sum("total_revenue").over(Window.partitionBy())
     return kept.select(
         "category",
         rank.alias("rank"),
@@ -151,5 +147,5 @@ def category_share(lines: DataFrame, top_n: int | None = None) -> DataFrame:
 def fulfilment_share(lines: DataFrame) -> DataFrame:
     """Revenue share per fulfilment method."""
     totals = totals_by(lines, "fulfilment")
-    whole = F.sum(F.col("total_revenue").cast(MONEY)).over(Window.partitionBy()).cast("double")
+    whole = F.sum("total_revenue").over(Window.partitionBy())
     return totals.select("fulfilment", "total_revenue", percent(F.col("total_revenue"), whole).alias("share_percent"))

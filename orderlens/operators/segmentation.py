@@ -139,7 +139,9 @@ def product_clusters(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int
     points = _points(scaled, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         distinct = points.select(*columns).distinct().count()
-        k = max(1, min(k, distinct))
+        if distinct < 2:
+            return points.select("sku", F.lit(0).alias("cluster"), F.lit(0.0).alias("squared_distance"))
+        k = min(k, distinct)
         model = _fit(points, k, [seed + i for i in range(starts)])
     finally:
         points.unpersist()

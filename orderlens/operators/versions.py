@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import percent
-from orderlens.functions.parsing import parse_order_date
+from orderlens.functions.money import percent, revenue_or_zero
+from orderlens.functions.parsing import parse_decimal, parse_order_date
 from orderlens.functions.quantiles import grouped_quantiles
+from orderlens.functions.text import standardize_text
+from orderlens.operators.cleaning import DELIVERED, status_groups
 from orderlens.sources.snapshots import read_latest, write_next
 
 LATEST_COLUMNS = ("line_index", "order_id", "status", "exported_at", "versions", "first_exported_at")
@@ -96,3 +98,47 @@ def export_lag_profile(rows: DataFrame, late_days: int = 7) -> DataFrame:
     return summary.join(quantiles, "period").select(
         "period", "lines", "max_lag_days", "late_lines", percent(F.col("late_lines"), F.col("lines")).alias("late_percent"), "p50_lag_days", "p99_lag_days"
     )
+
+
+def graded_versions(rows: DataFrame, status_map) -> DataFrame:
+    """Each exported row's line_index, exported_at, status, order_id, order month (period),
+    status_group and amount, unreadable or missing amounts being 0, with no fill or cap."""
+    grouped = status_groups(rows.withColumn("_cleaned", standardize_text("status")), status_map, column="_cleaned")
+    period = F.date_format(parse_order_date("order_date"), "yyyy-MM").alias("period")
+    amount = F.coalesce(parse_decimal("amount"), F.lit(0.0)).alias("amount")
+    return grouped.select("line_index", "exported_at", "status", "order_id", period, "status_group", amount)
+
+
+_VERSION = ("exported_at", "status", "order_id", "period", "status_group", "amount")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The latest version of each line; of several exported at once, the one with the greatest status."""
+    return versions.groupBy("line_index").agg(F.max(F.struct(*_VERSION)).alias("v")).select("line_index", "v.*")
+
+
+def revenue_restatement(versions: DataFrame) -> DataFrame:
+    """Delivered revenue per month as first and as last reported, and how many lines moved.
+
+    One aggregation finds the first and the latest version of every line, whatever the order in which
+    they arrive; each then counts in its own month.
+    """
+    version = F.struct(*_VERSION)
+    ends = versions.groupBy("line_index").agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+    delivered = lambda v: F.coalesce(F.col(f"{v}.status_group") == DELIVERED, F.lit(False))
+    stays = delivered("first") & delivered("latest") & F.col("first.period").eqNullSafe(F.col("latest.period"))
+
+    def side(v: str) -> Column:
+        counted = F.when(delivered(v), F.col(f"{v}.amount"))
+        return F.struct(F.lit(v).alias("side"), F.col(f"{v}.period").alias("period"), counted.alias("amount"), (delivered(v) & ~stays).alias("moved"))
+
+    sides = ends.select(F.explode(F.array(side("first"), side("latest"))).alias("s")).select("s.*").where("period is not null")
+    is_first = F.col("side") == "first"
+    totals = sides.groupBy("period").agg(
+        revenue_or_zero(F.when(is_first, F.col("amount"))).alias("first_revenue"),
+        revenue_or_zero(F.when(~is_first, F.col("amount"))).alias("latest_revenue"),
+        F.count_if(~is_first & F.col("moved")).alias("lines_gained"),
+        F.count_if(is_first & F.col("moved")).alias("lines_lost"),
+    )
+    change = percent(F.col("latest_revenue") - F.col("first_revenue"), F.col("first_revenue"))
+    return totals.select("period", "first_revenue", "latest_revenue", change.alias("change_percent"), "lines_gained", "lines_lost")

@@ -20,6 +20,11 @@ def _num(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast({c} AS DOUBLE) END"
 
 
+def _given(c: str) -> str:
+    """The text is there: neither null nor one of the null tokens."""
+    return f"({c} IS NOT NULL AND {c} NOT IN ({_TOKENS}))"
+
+
 _DMY = "([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})"
 
 

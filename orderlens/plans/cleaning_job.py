@@ -8,12 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators import cleaning, validation
 from orderlens.operators.cleaning import CleanedLines
 from orderlens.operators.profiling import duplicate_count, profile_missing, simple_type
-from orderlens.plans.cleaned_sql import CLEANED_ORDER_LINES_SQL, READ_RAW_ORDER_LINES_SQL
-from orderlens.plans.common import cleaned, raw_lines
+from orderlens.plans.cleaned_sql import CLEANED_ORDER_LINES_SQL, RAW_LINES_SQL, READ_RAW_ORDER_LINES_SQL, _date, _given, _num, _std
+from orderlens.plans.common import cleaned, exported_lines, raw_lines
 from orderlens.sources.cleaned_store import reload_cleaned, write_cleaned
-from orderlens.sources.tables import scratch_dir
+from orderlens.sources.tables import read_table, scratch_dir
 
 
 def cleaning_report(result: CleanedLines) -> dict:
@@ -77,8 +78,10 @@ def reload_cleaned_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-row audit of cleaning the folder's export."""
-    return cleaned(spark, base_dir).audit()
+    """One-row audit of cleaning the folder's export, also written as JSON into a fresh folder."""
+    audit = cleaned(spark, base_dir).audit()
+    write_report(spark, audit.first().asDict(), os.path.join(scratch_dir(spark, "cleaning-audit"), "audit"))
+    return audit
 
 
 def write_cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,6 +93,67 @@ def write_cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.json(path)
 
 
+def fill_missing_values(
+    spark: SparkSession, base_dir: str, numeric_strategy: str = "median", categorical_strategy: str = "mode", threshold: float = 0.5
+) -> DataFrame:
+    """The raw export with its gaps filled, and beside it, as JSON in a fresh folder, a report of
+    the dropped columns and of what filled the others."""
+    rows = raw_lines(spark, base_dir)
+    filled = cleaning.fill_missing_values(
+        rows, numeric_strategy=numeric_strategy, categorical_strategy=categorical_strategy, threshold=threshold
+    )
+    report = {"dropped_columns": filled.dropped, "fill_values": filled.fills}
+    write_report(spark, report, os.path.join(scratch_dir(spark, "filled-lines"), "fill_report"))
+    return filled.lines.select(*FILLED_COLUMNS)
+
+
+FILLED_COLUMNS = (
+    ["line_index", "order_date", "order_id", "style", "sku", "category", "size", "asin", "status", "courier_status"]
+    + ["fulfilment", "sales_channel", "ship_service_level", "currency", "ship_city", "ship_state", "ship_postal_code"]
+    + ["ship_country", "promotion_ids", "b2b", "unnamed_22", "qty", "amount", "customer_id", "exported_at"]
+)
+
+
+def _filled_sql() -> str:
+    columns = []
+    for c in FILLED_COLUMNS:
+        fill = f"(SELECT {c} FROM numbers WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+        if c in ("qty", "amount"):
+            fill = f"(SELECT quantile_cont({c}, 0.5) FROM numbers)"
+        if c in ("line_index", "order_date", "customer_id", "exported_at"):
+            columns.append(c)
+        else:
+            columns.append(f"CASE WHEN (SELECT count({c}) < 0.5 * count(*) FROM numbers) THEN NULL ELSE coalesce({c}, {fill}) END AS {c}")
+    numbers = f"numbers AS (SELECT * REPLACE ({_num('qty')} AS qty, {_num('amount')} AS amount) FROM raw_lines)"
+    return f"WITH {RAW_LINES_SQL.strip()}, {numbers} SELECT {', '.join(columns)} FROM numbers"
+
+
+FILL_MISSING_VALUES_SQL = _filled_sql()
+
+
+def validate_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Splits the export into a quarantine table and accepted lines, in a fresh folder, and
+    returns the quarantined lines with their problems."""
+    tables = scratch_dir(spark, "validated-lines")
+    rows = exported_lines(spark, base_dir)
+    validation.write_validated(validation.line_problems(rows, read_table(spark, base_dir, "status_map")), tables)
+    found = validation.read_quarantine(spark, tables)
+    return found.select("line_index", "exported_at", "problems", "order_date", "amount", "qty", "status")
+
+
+VALIDATE_ORDER_LINES_SQL = f"""
+WITH once AS (SELECT DISTINCT line_index, exported_at, order_date, amount, qty, status FROM order_lines),
+checked AS (
+  SELECT *, list_filter([
+    CASE WHEN {_given('order_date')} AND coalesce({_date('order_date')}, DATE '1970-01-01') = DATE '1970-01-01' THEN 'date' END,
+    CASE WHEN {_given('amount')} AND {_num('amount')} IS NULL THEN 'amount' END,
+    CASE WHEN {_given('qty')} AND {_num('qty')} IS NULL THEN 'quantity' END,
+    CASE WHEN {_given('status')} AND {_std('status')} NOT IN (SELECT raw_status FROM status_map) THEN 'status' END
+  ], lambda p: p IS NOT NULL) AS problems
+  FROM once)
+SELECT line_index, exported_at, problems, order_date, amount, qty, status FROM checked WHERE len(problems) > 0"""
+
+
 def read_raw_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw export with declared types and null tokens as NULL."""
     return raw_lines(spark, base_dir)

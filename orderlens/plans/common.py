@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from orderlens.operators.cleaning import CleanedLines, clean_order_lines, report_lines
-from orderlens.sources.raw import read_raw_order_lines
+from orderlens.operators.cleaning import CleanedLines, clean_order_lines, report_amounts, report_lines
+from orderlens.sources.raw import conform, normalize_headers, read_raw_order_lines
 from orderlens.sources.tables import read_table, table_path
 
 
@@ -37,6 +37,16 @@ def cleaned_lines(spark: SparkSession, base_dir: str, amounts: bool = True) -> D
     )
 
 
+def cleaned_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Only the amounts of the cleaned lines."""
+    return report_amounts(raw_lines(spark, base_dir))
+
+
+def exported_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw export with declared columns, every text as exported, null tokens included."""
+    return conform(normalize_headers(read_table(spark, base_dir, "order_lines")))
+
+
 def to_long(section: str, df: DataFrame, key: str | None, measures: Sequence[str], rank: str | None = None) -> DataFrame:
     """A small result in long form (section, key, rank, metric, value, text): numeric
     measures in `value`, text measures in `text`, so results of any shape stack."""

@@ -20,7 +20,7 @@ from orderlens.operators.filters import Slice, apply_slice, date_bounds as bound
 from orderlens.plans.cleaned_sql import CLEANED_LINES_SQL as _W
 from orderlens.plans.common import cleaned_lines, stack, to_long
 from orderlens.sources.cleaned_store import export_csv, reload_cleaned
-from orderlens.sources.tables import scratch_dir
+from orderlens.sources.tables import scratch_dir, staged
 
 
 def _slice(spark, base_dir, date_from=None, date_to=None, status_group=None, category=None, state=None) -> DataFrame:
@@ -113,6 +113,7 @@ def dashboard_panels(sliced: DataFrame) -> DataFrame:
         to_long("top_states", ranking.top_states(sliced, 10), "ship_state", ["total_revenue", "avg_order_value", "order_count"], "rank"),
         to_long("status_mix", breakdowns.status_distribution(sliced), "status_group", ["lines", "percent"], "rank"),
         to_long("weekday_sales", trends.weekday_sales(sliced), "day_of_week", ["total_revenue", "avg_order_value", "order_count"], "weekday_number"),
+        to_long("fulfilment", ranking.fulfilment_share(sliced), "fulfilment", ["total_revenue", "share_percent"]),
         to_long("price_histogram", distributions.price_histogram(sliced), "bin", ["bin_start", "bin_end", "lines", "mean_amount", "median_amount"], "bin"),
     ]
     return stack(panels).withColumnRenamed("section", "panel")
@@ -121,7 +122,10 @@ def dashboard_panels(sliced: DataFrame) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, base_dir: str, **slice_args) -> DataFrame:
     """Every dashboard panel for one slice of the folder's cleaned export. The cleaned
     lines are staged once as Parquet, so each panel reads only the columns it needs."""
-    return dashboard_panels(_slice(spark, base_dir, **slice_args))
+    return dashboard_panels(staged(_slice(spark, base_dir, **slice_args).select(*PANEL_COLUMNS), "dashboard"))
+
+
+PANEL_COLUMNS = ("order_id", "order_date", "status_group", "fulfilment", "sku", "category", "ship_city", "ship_state", "qty", "amount")
 
 
 def refresh_from_store(spark: SparkSession, cleaned_dir: str, **slice_args) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.operators import breakdowns, distributions, kpis, ranking, trends
 from orderlens.operators.cleaning import add_date_features
 from orderlens.plans.cleaned_sql import CLEANED_LINES_SQL as _W
-from orderlens.plans.common import cleaned, cleaned_lines
-from orderlens.sources.tables import read_table
+from orderlens.plans.common import cleaned, cleaned_amounts, cleaned_lines
+from orderlens.sources.tables import read_table, staged
 
 # --- time ------------------------------------------------------------------
 
@@ -310,7 +310,7 @@ SELECT fulfilment, total_revenue,
 
 
 def price_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.price_statistics(cleaned_lines(spark, base_dir))
+    return distributions.price_statistics(cleaned_amounts(spark, base_dir))
 
 
 PRICE_STATISTICS_SQL = _W + """
@@ -320,7 +320,7 @@ SELECT CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / count(amount) AS mea
 
 
 def price_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.price_percentiles(cleaned_lines(spark, base_dir))
+    return distributions.price_percentiles(cleaned_amounts(spark, base_dir))
 
 
 PRICE_PERCENTILES_SQL = _W + """
@@ -330,11 +330,11 @@ SELECT CAST(unnest([10, 25, 50, 75, 90, 95, 99]) AS INTEGER) AS percentile, unne
 
 def approx_price_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based percentiles with rank error under 1 % of the lines."""
-    return distributions.price_percentiles(cleaned_lines(spark, base_dir), approximate=True)
+    return distributions.price_percentiles(cleaned_amounts(spark, base_dir), approximate=True)
 
 
 def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.price_histogram(cleaned_lines(spark, base_dir))
+    return distributions.price_histogram(cleaned_amounts(spark, base_dir))
 
 
 PRICE_HISTOGRAM_SQL = _W + """
@@ -351,7 +351,7 @@ FROM g CROSS JOIN r LEFT JOIN b ON b.bin = g.bin WHERE r.n > 0"""
 
 
 def price_boxplot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.price_boxplot(cleaned_lines(spark, base_dir))
+    return distributions.price_boxplot(cleaned_amounts(spark, base_dir))
 
 
 PRICE_BOXPLOT_SQL = _W + """
@@ -399,7 +399,7 @@ def strong_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distributions.numeric_summary(cleaned_lines(spark, base_dir))
+    return distributions.numeric_summary(staged(cleaned_lines(spark, base_dir).select(*distributions.NUMERIC_SUMMARY_COLUMNS), "numbers"))
 
 
 def _summary_sql() -> str:

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import forecasting, segmentation
+from orderlens.operators import customers, forecasting, segmentation
 from orderlens.plans.cleaned_sql import CLEANED_LINES_SQL as _W
 from orderlens.plans.common import cleaned_lines
 
@@ -57,6 +57,44 @@ SELECT customer_id, r_score, f_score, m_score,
 FROM scored"""
 
 
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention, repeat purchases and lifetime value per month of first purchase."""
+    return customers.customer_cohorts(cleaned_lines(spark, base_dir))
+
+
+CUSTOMER_COHORTS_SQL = _W + """
+, bought AS (SELECT customer_id, order_id, amount, CAST(date_trunc('month', order_date) AS DATE) AS month
+             FROM delivered WHERE customer_id IS NOT NULL AND order_date <> DATE '1970-01-01'),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM bought GROUP BY 1),
+grid AS (SELECT DISTINCT cohort, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM bought), INTERVAL 1 MONTH)) AS DATE) AS month FROM cohorts),
+people AS (SELECT g.cohort, g.month, c.customer_id, count(*) FILTER (b.month = g.month) AS lines, coalesce(sum(b.amount) FILTER (b.month = g.month), 0) AS spent,
+                  sum(b.amount) AS value, count(DISTINCT b.order_id) AS orders
+           FROM grid g JOIN cohorts c USING (cohort) JOIN bought b ON b.customer_id = c.customer_id AND b.month <= g.month GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS customers,
+       count_if(lines > 0) AS active_customers, 100.0 * count_if(lines > 0) / count(*) AS retention_percent, sum(spent) AS revenue,
+       sum(value) / count(*) AS lifetime_value, 100.0 * count_if(orders > 1) / count(*) AS repeat_percent
+FROM people GROUP BY people.cohort, month"""
+
+
+def product_recommendations(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Per customer, the products most similar by shared buyers to one they have bought."""
+    return customers.product_recommendations(cleaned_lines(spark, base_dir, amounts=False), n)
+
+
+PRODUCT_RECOMMENDATIONS_SQL = _W + """
+, bought AS (SELECT DISTINCT customer_id, sku FROM delivered WHERE customer_id IS NOT NULL AND sku IS NOT NULL),
+buyers AS (SELECT sku, count(*) AS n FROM bought GROUP BY 1),
+alike AS (SELECT a.sku, b.sku AS other, count(*) / (any_value(x.n) + any_value(y.n) - count(*)) AS score
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.sku <> b.sku
+          JOIN buyers x ON x.sku = a.sku JOIN buyers y ON y.sku = b.sku GROUP BY ALL),
+candidates AS (SELECT c.customer_id, other AS sku, max(score) AS score FROM bought c JOIN alike USING (sku) GROUP BY ALL),
+open AS (SELECT * FROM candidates ANTI JOIN bought USING (customer_id, sku)),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, sku) AS INTEGER) AS rank FROM open)
+SELECT customer_id, rank, r.sku, r.score, min(c.sku) AS because_sku
+FROM ranked r JOIN bought c USING (customer_id) JOIN alike a ON a.sku = c.sku AND a.other = r.sku AND a.score = r.score
+WHERE rank <= 10 GROUP BY ALL"""
+
+
 # --- products ---------------------------------------------------------------------
 
 
@@ -114,6 +152,11 @@ def forecast_holt_winters(spark: SparkSession, base_dir: str, by: str | None = N
     return forecasting.forecast_holt_winters(cleaned_lines(spark, base_dir), by, horizon=horizon)
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str, by: str | None = "sku", holdout: int = 3) -> DataFrame:
+    """Errors of both forecasts on the last known months per series, and which one to trust."""
+    return forecasting.forecast_backtest(cleaned_lines(spark, base_dir), by, holdout)
+
+
 def revenue_moving_average(spark: SparkSession, base_dir: str, by: str | None = None, months: int = 3) -> DataFrame:
     """Trailing moving average of zero-filled monthly delivered revenue per series."""
     return forecasting.revenue_moving_average(cleaned_lines(spark, base_dir), by, months)

@@ -35,10 +35,13 @@ CLEANED_TYPES = {
     "category_extracted": StringType(),
 }
 
-# CSV options shared by writers and readers: header, quotes escaped by doubling,
-# empty text kept distinct from NULL, timestamps to the microsecond.
+# CSV options shared by writers and readers: header, quotes escaped by doubling, line
+# breaks and padding kept, empty text kept distinct from NULL, timestamps to the microsecond.
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "quote": '"',
     "encoding": "UTF-8",
@@ -47,6 +50,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+EMPTY_MARK = "\ue000"
+
 
 def write_cleaned(lines: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes the cleaned table, replacing any earlier output at `path` as a whole.
@@ -92,10 +97,15 @@ def reload_cleaned(spark: SparkSession, path: str, fmt: str = "parquet", keep_pa
     prune partitions."""
     if not _exists(spark, path):
         raise FileNotFoundError(f"no cleaned table at {path}")
+    declared = StructType([StructField(c, t, True) for c, t in CLEANED_TYPES.items() if c != "category_extracted"])
+    if not spark.read.schema(declared).format(fmt).load(path).inputFiles():
+        return spark.createDataFrame([], declared)  # an empty table has no files to tell its columns
     if fmt == "csv":
-        header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+        # the reader takes an empty text for NULL unless it has a mark of its own (a private-use character)
+        options = CSV_OPTIONS | {"emptyValue": EMPTY_MARK}
+        header = spark.read.options(**options).csv(path).columns
         schema = StructType([StructField(c, StringType(), True) for c in header])
-        df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+        df = spark.read.options(**options).schema(schema).csv(path).replace(EMPTY_MARK, "")
     else:
         df = spark.read.parquet(path)
     cols = [c for c in CLEANED_TYPES if c in df.columns]

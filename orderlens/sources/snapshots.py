@@ -9,6 +9,7 @@ snapshots stay for audit or rollback.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,12 +52,12 @@ def _all_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(int(m.group(1)) for st in fs.listStatus(root) if (m := _NAME.match(st.getPath().getName())))
 
 
-def write_next(df: DataFrame, table_dir: str) -> str:
+def write_next(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
     """Writes `df` as the next snapshot, numbered after every existing folder, so a
     folder left half-written by a stopped merge is skipped rather than reused."""
     spark = df.sparkSession
     found = _all_snapshots(spark, table_dir)
     nxt = (found[-1] + 1) if found else 1
     path = f"{table_dir.rstrip('/')}/snapshot-{nxt:08d}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path

@@ -28,6 +28,13 @@ def collect_bounded(df: DataFrame, limit: int = SETTINGS_ROW_LIMIT) -> list | No
     return None if len(rows) > limit else rows
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """The rows written once as Parquet to a fresh scratch folder, for plans that read them often."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the session's shared checkpoint folder.
 

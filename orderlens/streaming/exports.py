@@ -16,13 +16,14 @@ from orderlens.sources.raw import RAW_SCHEMA, null_tokens_to_null
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_export_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_export_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, as_exported: bool = False) -> DataFrame:
     """Streaming DataFrame of the raw lines of every export file in `landing_dir`,
-    oldest file first; null tokens become NULL."""
+    oldest file first; null tokens become NULL unless texts are wanted `as_exported`."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return null_tokens_to_null(reader.parquet(landing_dir))
+    rows = reader.parquet(landing_dir)
+    return rows if as_exported else null_tokens_to_null(rows)
 
 
 def checkpoint_location(spark: SparkSession, explicit: str | None, label: str) -> str:

@@ -31,7 +31,7 @@ def start_latest_status_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest_versions(batch.select("line_index", "order_id", "status", "exported_at"), table_dir)
 
-    rows = read_export_stream(spark, landing_dir, max_files_per_trigger)
+    rows = read_export_stream(spark, landing_dir, max_files_per_trigger, as_exported=True)
     return (
         rows.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_location(spark, checkpoint_dir, "latest-line-status"))

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("order_lines", "status_map", "revenue_brackets", "kpi_targets")
+TABLES = ("order_lines", "status_map", "revenue_brackets", "kpi_targets", "promotion_discounts")
 
 
 def duck(folder: str):
@@ -35,13 +35,17 @@ def _norm(v):
         return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
+        return str(v.tolist())
+    if isinstance(v, list):
+        return str(v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
 
 
 def rows(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pdf.notna(), None)
+    pdf = pdf.astype(object).where(pdf.notna(), None)  # an array counts as present
     out = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 

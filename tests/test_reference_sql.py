@@ -64,6 +64,12 @@ CASES = {
     "latest_line_version": (versions.latest_line_version, versions.LATEST_LINE_VERSION_SQL),
     "export_lag_profile": (versions.export_lag_profile, versions.EXPORT_LAG_PROFILE_SQL),
     "category_from_sku": (versions.category_from_sku, versions.CATEGORY_FROM_SKU_SQL),
+    "revenue_restatement": (versions.revenue_restatement, versions.REVENUE_RESTATEMENT_SQL),
+    "promotion_effectiveness": (versions.promotion_effectiveness, versions.PROMOTION_EFFECTIVENESS_SQL),
+    "fill_missing_values": (cleaning_job.fill_missing_values, cleaning_job.FILL_MISSING_VALUES_SQL),
+    "validate_order_lines": (cleaning_job.validate_order_lines, cleaning_job.VALIDATE_ORDER_LINES_SQL),
+    "customer_cohorts": (segments.customer_cohorts, segments.CUSTOMER_COHORTS_SQL),
+    "product_recommendations": (segments.product_recommendations, segments.PRODUCT_RECOMMENDATIONS_SQL),
     "rfm_scores": (segments.rfm_scores, segments.RFM_SCORES_SQL),
     "rfm_segments": (segments.rfm_segments, segments.RFM_SEGMENTS_SQL),
     "product_features": (segments.product_features, segments.PRODUCT_FEATURES_SQL),

@@ -51,7 +51,7 @@ def _run(spark, tmp_path, start, waves=None):
         query = start(landing, checkpoint)
         query.awaitTermination()
         assert query.exception() is None
-    return null_tokens_to_null(spark.createDataFrame(every, RAW_SCHEMA))
+    return spark.createDataFrame(every, RAW_SCHEMA)
 
 
 def _sorted(df):
@@ -68,7 +68,7 @@ def test_monthly_revenue_stream_equals_batch(spark, tmp_path):
     changes = str(tmp_path / "changes")
     rows = _run(spark, tmp_path, lambda landing, cp: start_monthly_revenue_stream(spark, landing, changes, STATUS_MAP, checkpoint_dir=cp, max_files_per_trigger=1))
     got = _sorted(read_monthly_revenue(spark, changes))
-    assert got == _sorted(batch_monthly_revenue(rows, STATUS_MAP))
+    assert got == _sorted(batch_monthly_revenue(null_tokens_to_null(rows), STATUS_MAP))
     assert got == [("2022-04", 0.0, 1, 1), ("2022-05", 250.5, 2, 3)]
 
 
