@@ -13,7 +13,8 @@ Documents with equal sets are one node, and only one document of each node is in
 
 Documents already known to be connected need no comparing. So each set that documents share is first
 compared with one of its documents, and what remains apart then in full. A comparison first looks at
-small bit maps of the sets, which can only overstate a similarity, and at whole shingles if need be.
+small bit maps of the sets or, where many meet many, at two bytes of each shingle. Both can only
+overstate a similarity, and whole shingles decide.
 Only the sets of pairs that pass are made again from their texts and moved.
 """
 
@@ -127,21 +128,29 @@ def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) ->
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
-            added = {"node": _nodes(sets), "n_shingles": np.array(list(map(len, sets)), np.int64), "bits": list(map(bit_map, sets))}
+            added = {"node": _nodes(sets), "n_shingles": np.array(list(map(len, sets)), np.int64), "short": [short_form(found).tobytes() for found in sets]}
             yield with_columns(rows, ["doc_id"], **{name: pa.array(values) for name, values in added.items()})
 
-    signed = checkpointed(docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, bits binary"))
+    signed = checkpointed(docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, short binary"))
     members = signed.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = checkpointed(members)
     buckets = _buckets(rows_with(docs, members, "doc_id"), percent)
     compared = checkpointed(buckets.select("node").distinct().join(members, "node"))
-    maps = checkpointed(rows_with(signed, compared, "doc_id").select("node", F.struct("n_shingles", "bits").alias("map")))
+    forms = rows_with(signed, compared, "doc_id").select("node", "n_shingles", "short")
+
+    def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches):
+            bits = [bit_map(np.frombuffer(form, np.uint16)) for form in rows.column("short").to_pylist()]
+            yield with_columns(rows, ["node", "n_shingles"], bits=pa.array(bits, pa.binary()))
+
+    maps = forms.mapInArrow(shrink, "node long, n_shingles long, bits binary")
+    maps = checkpointed(maps.select("node", F.struct("n_shingles", "bits").alias("map")))
 
     groups = checkpointed(buckets.select("node").distinct().withColumn("root", F.col("node")))
     for turn in range(star_rounds + 1):
         roots = broadcast_if_small(groups)
         apart = buckets.join(roots, "node")
-        near = _near_pairs(_star_pairs(apart, turn), maps, percent) if turn < star_rounds else _near_in_buckets(apart, maps, percent)
+        near = _near_pairs(_star_pairs(apart, turn), maps, percent) if turn < star_rounds else _near_in_buckets(apart, forms, percent)
         links = _linked(checkpointed(near), docs, compared, percent)
         ends = links.join(roots.withColumnsRenamed({"node": "a", "root": "a_root"}), "a")
         ends = ends.join(roots.withColumnsRenamed({"node": "b", "root": "b_root"}), "b")
@@ -208,16 +217,16 @@ def _near_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     return met.select("a", "b", "a_map", "b_map").mapInArrow(choose, "a long, b long")
 
 
-def _near_in_buckets(apart: DataFrame, maps: DataFrame, percent: int, block: int = 64) -> DataFrame:
-    """All pairs of nodes in a bucket that are not connected and whose bit maps leave a link possible.
+def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, block: int = 64) -> DataFrame:
+    """All pairs of nodes in a bucket that are not connected and whose short forms leave a link possible.
 
     A bucket's nodes form blocks, and each two blocks of it meet, so that no task holds a whole
     bucket and no row stands for a single pair.
     """
     several = apart.groupBy("low", "high").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"]).join(maps, "node")
+    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"]).join(forms.select("node", "short"), "node")
     nodes = nodes.withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + n div {block})"))
-    blocks = nodes.groupBy("low", "high", "part", "n").agg(F.collect_list(F.struct("node", "root", "map")).alias("nodes"))
+    blocks = nodes.groupBy("low", "high", "part", "n").agg(F.collect_list(F.struct("node", "root", "short")).alias("nodes"))
     large = blocks.where(f"n >= {block}").select("low", "high", "part", "nodes")
     across = large.toDF("low", "high", "a", "some").join(large.toDF("low", "high", "b", "others"), ["low", "high"]).where("a < b")
     met = across.select("some", "others").unionAll(blocks.select("nodes", F.lit(None).cast(blocks.schema["nodes"].dataType)))
@@ -226,11 +235,12 @@ def _near_in_buckets(apart: DataFrame, maps: DataFrame, percent: int, block: int
         for rows in row_groups(batches, 16):
             pairs = set()
             for some, others in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                second = [(n["node"], n["root"], *_unpacked(n["map"])) for n in others or some]
-                first = [(n["node"], n["root"], *_unpacked(n["map"])) for n in some] if others else second
-                for node, root, *own in first:
-                    for other, other_root, *its in second:
-                        if root != other_root and (others or node > other) and perhaps_similar(*own, *its, percent):
+                second = [(n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in others or some]
+                for node, root, form in ((n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in some):
+                    marks = np.zeros(2**16, bool)
+                    marks[form] = True
+                    for other, other_root, other_form in second:
+                        if root != other_root and (others or node > other) and may_share(other_form, marks, len(form), percent):
                             pairs.add((max(node, other), min(node, other)))
             columns = [pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
@@ -260,10 +270,25 @@ def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int)
     return met.select("a", "b", "a_set", "b_set").mapInArrow(choose, "a long, b long")
 
 
-def bit_map(shingles: np.ndarray) -> bytes:
-    """The last bits of the shingles as marks, three to six times as many as there are shingles."""
-    marks = np.zeros(max(8, 1 << (3 * len(shingles)).bit_length()), bool)
-    marks[shingles & np.uint64(len(marks) - 1)] = True
+def short_form(shingles: np.ndarray) -> np.ndarray:
+    """The first two bytes of each shingle."""
+    return (shingles >> np.uint64(48)).astype(np.uint16)
+
+
+def may_share(form: np.ndarray, marks: np.ndarray, size: int, percent: int) -> bool:
+    """False only if two sets cannot have a similarity of `percent`, given the short form of the one,
+    and the marks of the other's short form and its size."""
+    if 100 * min(len(form), size) < percent * max(len(form), size):
+        return False
+    shared = min(np.count_nonzero(marks[form]), size)
+    return 100 * shared >= percent * (len(form) + size - shared)
+
+
+def bit_map(form: np.ndarray) -> bytes:
+    """The last bits of a short form as marks, three to six times as many as there are shingles, if
+    the form has as many values."""
+    marks = np.zeros(min(2**16, max(8, 1 << (3 * len(form)).bit_length())), bool)
+    marks[form & (len(marks) - 1)] = True
     return np.packbits(marks, bitorder="little").tobytes()
 
 

@@ -12,7 +12,7 @@ from corpus_pipeline import packed_sequences
 from orderlens.llm.graph import connected_components
 from orderlens.llm.mixing import mix_documents, repeat_documents
 from orderlens.llm.packing import best_fit, pack, token_pieces
-from orderlens.llm.shingle_join import bit_map, keep_one_of_each, link_documents, perhaps_similar, signatures, similar
+from orderlens.llm.shingle_join import bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
 from orderlens.llm.vector_search import integer_vectors, search
 
 
@@ -65,7 +65,10 @@ def test_similar_sets_share_a_signature_whatever_is_common():
         common = np.unique(rng.choice(np.union1d(a, b), rng.integers(0, len(a) + 1)))
         if len(b) and similar(a, b, 75):
             tried += 1
-            assert perhaps_similar(len(a), np.frombuffer(bit_map(a), np.uint8), len(b), np.frombuffer(bit_map(b), np.uint8), 75)
+            forms, marks = (short_form(a), short_form(b)), np.zeros(2**16, bool)
+            maps = [np.frombuffer(bit_map(form), np.uint8) for form in forms]
+            marks[forms[1]] = True
+            assert perhaps_similar(len(a), maps[0], len(b), maps[1], 75) and may_share(forms[0], marks, len(b), 75)
             frequency = common.view(np.int64) % 5
             assert len(np.intersect1d(signatures(a, common, frequency, 75), signatures(b, common, frequency, 75)))
     assert tried > 500
