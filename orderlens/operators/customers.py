@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import is_known_date, month_number, period_of
 from orderlens.functions.money import percent, revenue_or_zero
 from orderlens.operators.cleaning import delivered_only
 
-PLACEHOLDER_DATE = dt.date(1970, 1, 1)
-
-
-def _period(month: Column) -> Column:
-    return F.format_string("%04d-%02d", F.floor(month / 12), month % 12 + 1)
-
 
 def customer_cohorts(lines: DataFrame) -> DataFrame:
     """Retention, revenue and repeat purchases of the customers who first bought in the same
@@ -25,9 +18,8 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
     of each customer's second order, lifetime value from the months' revenue, both added up over the
     cohort's months. So every customer is counted once, not once a month.
     """
-    date = F.col("order_date")
-    bought = delivered_only(lines).where(F.col("customer_id").isNotNull() & (date != F.lit(PLACEHOLDER_DATE)))
-    bought = bought.select("customer_id", "order_id", "amount", (F.year(date) * 12 + F.month(date) - 1).alias("month"))
+    bought = delivered_only(lines).where(F.col("customer_id").isNotNull() & is_known_date("order_date"))
+    bought = bought.select("customer_id", "order_id", "amount", month_number("order_date").alias("month"))
     orders = bought.groupBy("customer_id", "order_id").agg(F.min("month").alias("month"))
     # at most one entry for each month in which the customer placed a new order
     months = orders.groupBy("customer_id", "month").agg(F.count("*").alias("orders"))
@@ -48,7 +40,7 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
     followed = grid.join(active, ["cohort", "month"], "left").join(repeats, ["cohort", "month"], "left")
     followed = followed.fillna(0, ["active_customers", "revenue", "repeats"])
     return followed.select(
-        _period(F.col("cohort")).alias("cohort"),
+        period_of(F.col("cohort")).alias("cohort"),
         (F.col("month") - F.col("cohort")).cast("int").alias("months_since"),
         "customers",
         "active_customers",

@@ -3,7 +3,7 @@ with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from orderlens.plans import cleaning_job, dashboard, profiles, sales_reports, segments, versions
+from orderlens.plans import cleaning_job, dashboard, planning, profiles, sales_reports, segments, versions
 from oracle import assert_same
 
 CASES = {
@@ -70,6 +70,11 @@ CASES = {
     "validate_order_lines": (cleaning_job.validate_order_lines, cleaning_job.VALIDATE_ORDER_LINES_SQL),
     "customer_cohorts": (segments.customer_cohorts, segments.CUSTOMER_COHORTS_SQL),
     "product_recommendations": (segments.product_recommendations, segments.PRODUCT_RECOMMENDATIONS_SQL),
+    "cancellation_drivers": (planning.cancellation_drivers, planning.CANCELLATION_DRIVERS_SQL),
+    "revenue_change_drivers": (planning.revenue_change_drivers, planning.REVENUE_CHANGE_DRIVERS_SQL),
+    "product_bundles": (planning.product_bundles, planning.PRODUCT_BUNDLES_SQL),
+    "stock_plan": (planning.stock_plan, planning.STOCK_PLAN_SQL),
+    "sales_warehouse": (planning.sales_warehouse, planning.SALES_WAREHOUSE_SQL),
     "rfm_scores": (segments.rfm_scores, segments.RFM_SCORES_SQL),
     "rfm_segments": (segments.rfm_segments, segments.RFM_SEGMENTS_SQL),
     "product_features": (segments.product_features, segments.PRODUCT_FEATURES_SQL),
