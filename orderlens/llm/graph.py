@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import checkpointed
 
 
-def connected_components(edges: DataFrame, edges_a_task: int = 20_000) -> DataFrame:
-    """(node, root) for every node of the edges (a, b); the root is the component's least node.
+def tied_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges (a, b) of one task replaced by one from each node to the least that they connect it to."""
+    above: dict[int, int] = {}
+
+    def least(node: int) -> int:
+        while (next_up := above.setdefault(node, node)) != node:
+            above[node] = node = above[next_up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            low, high = sorted((least(a), least(b)))
+            above[high] = low
+    edges = [(node, root) for node in list(above) if (root := least(node)) != node]
+    yield pa.RecordBatch.from_arrays([pa.array([edge[i] for edge in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    Every round ties the larger neighbours of a node to its least neighbour, then a node's smaller
-    neighbours to the least of them, until each component is a star around its root. A task reads at
-    least `edges_a_task` edges, if there are as many, so that a small graph makes few shuffle files.
+
+def connected_components(edges: DataFrame, edges_a_task: int = 100_000) -> DataFrame:
+    """(node, root) for every node of the edges (a, b), whole numbers; the root is the component's least node.
+
+    In every round each task first ties together what its own edges connect, which is all if there is
+    one task. Then the larger neighbours of a node are tied to its least neighbour, and a node's
+    smaller neighbours to the least of them, until each component is a star around its root. A task
+    reads at least `edges_a_task` edges, if there are as many, so that a small graph needs few tasks.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
     stars = checkpointed(edges.where("a <> b").select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
@@ -23,7 +44,12 @@ def connected_components(edges: DataFrame, edges_a_task: int = 20_000) -> DataFr
         if found == state:
             break
         state = found
-        stars = stars.coalesce(1 + found[0] // edges_a_task)
+        tasks = 1 + found[0] // edges_a_task
+        stars = stars.coalesce(tasks).mapInArrow(tied_edges, "a long, b long")
+        if tasks == 1:
+            stars = checkpointed(stars)
+            break
+        stars = stars.distinct()
         both = stars.unionAll(stars.select(b.alias("a"), a.alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(lowest, "a").where(b > a).select(b.alias("a"), least.alias("b"))

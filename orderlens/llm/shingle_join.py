@@ -235,13 +235,13 @@ def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, block: in
         for rows in row_groups(batches, 16):
             pairs = set()
             for some, others in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                second = [(n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in others or some]
-                for node, root, form in ((n["node"], n["root"], np.frombuffer(n["short"], np.uint16)) for n in some):
-                    marks = np.zeros(2**16, bool)
-                    marks[form] = True
-                    for other, other_root, other_form in second:
-                        if root != other_root and (others or node > other) and may_share(other_form, marks, len(form), percent):
-                            pairs.add((max(node, other), min(node, other)))
+                second = others or some
+                nodes, roots = (np.array([n[name] for n in second], np.int64) for name in ("node", "root"))
+                forms = [np.frombuffer(n["short"], np.uint16) for n in second]
+                for n in some:
+                    met = may_share(np.frombuffer(n["short"], np.uint16), forms, percent) & (roots != n["root"])
+                    found = nodes[met if others else met & (nodes < n["node"])].tolist()
+                    pairs.update((max(n["node"], other), min(n["node"], other)) for other in found)
             columns = [pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
@@ -275,13 +275,14 @@ def short_form(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(48)).astype(np.uint16)
 
 
-def may_share(form: np.ndarray, marks: np.ndarray, size: int, percent: int) -> bool:
-    """False only if two sets cannot have a similarity of `percent`, given the short form of the one,
-    and the marks of the other's short form and its size."""
-    if 100 * min(len(form), size) < percent * max(len(form), size):
-        return False
-    shared = min(np.count_nonzero(marks[form]), size)
-    return 100 * shared >= percent * (len(form) + size - shared)
+def may_share(form: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each of the other short forms, False only if the sets cannot have a similarity of `percent`."""
+    marks = np.zeros(2**16, bool)
+    marks[form] = True
+    sizes = np.array(list(map(len, others)))
+    shared = np.add.reduceat(marks[np.concatenate(others)], np.cumsum(sizes) - sizes, dtype=np.int64)
+    shared = np.minimum(shared, len(form))
+    return 100 * shared >= percent * (len(form) + sizes - shared)
 
 
 def bit_map(form: np.ndarray) -> bytes:

@@ -65,10 +65,11 @@ def test_similar_sets_share_a_signature_whatever_is_common():
         common = np.unique(rng.choice(np.union1d(a, b), rng.integers(0, len(a) + 1)))
         if len(b) and similar(a, b, 75):
             tried += 1
-            forms, marks = (short_form(a), short_form(b)), np.zeros(2**16, bool)
+            forms = [short_form(a), short_form(b)]
             maps = [np.frombuffer(bit_map(form), np.uint8) for form in forms]
-            marks[forms[1]] = True
-            assert perhaps_similar(len(a), maps[0], len(b), maps[1], 75) and may_share(forms[0], marks, len(b), 75)
+            unlike = np.arange(4 * len(a), dtype=np.uint16) | np.uint16(1)
+            assert perhaps_similar(len(a), maps[0], len(b), maps[1], 75)
+            assert may_share(forms[1], [unlike, forms[0], unlike, forms[1]], 75).tolist() == [False, True, False, True]
             frequency = common.view(np.int64) % 5
             assert len(np.intersect1d(signatures(a, common, frequency, 75), signatures(b, common, frequency, 75)))
     assert tried > 500
