@@ -11,20 +11,31 @@ from pyspark.sql import functions as F
 from orderlens.llm.common import checkpointed
 
 
-def tied_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges (a, b) of one task replaced by one from each node to the least that they connect it to."""
-    above: dict[int, int] = {}
+class Connected:
+    """What the edges seen so far connect."""
 
-    def least(node: int) -> int:
-        while (next_up := above.setdefault(node, node)) != node:
-            above[node] = node = above[next_up]
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def least(self, node: int) -> int:
+        while (next_up := self.above.setdefault(node, node)) != node:
+            self.above[node] = node = self.above[next_up]
         return node
 
+    def connect(self, a: int, b: int) -> bool:
+        """Whether the edge connects what was apart."""
+        low, high = sorted((self.least(a), self.least(b)))
+        self.above[high] = low
+        return low != high
+
+
+def tied_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges (a, b) of one task replaced by one from each node to the least that they connect it to."""
+    known = Connected()
     for batch in batches:
         for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-            low, high = sorted((least(a), least(b)))
-            above[high] = low
-    edges = [(node, root) for node in list(above) if (root := least(node)) != node]
+            known.connect(a, b)
+    edges = [(node, root) for node in list(known.above) if (root := known.least(node)) != node]
     yield pa.RecordBatch.from_arrays([pa.array([edge[i] for edge in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 

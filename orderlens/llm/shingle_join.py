@@ -12,7 +12,8 @@ by one; if that is not enough either, it indexes single shingles, the rarest fir
 Documents with equal sets are one node, and only one document of each node is indexed and compared.
 
 Documents already known to be connected need no comparing. So each set that documents share is first
-compared with one of its documents, and what remains apart then in full. A comparison first looks at
+compared with one of its documents. What remains apart is compared in full, first keeping only pairs
+that connect something new, then, once these are checked, all that are left. A comparison first looks at
 small bit maps of the sets or, where many meet many, at two bytes of each shingle. Both can only
 overstate a similarity, and whole shingles decide.
 Only the sets of pairs that pass are made again from their texts and moved.
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import broadcast_if_small, checkpointed, document_columns, row_groups, rows_with, with_columns, words
-from orderlens.llm.graph import connected_components
+from orderlens.llm.graph import Connected, connected_components
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -147,10 +148,13 @@ def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) ->
     maps = checkpointed(maps.select("node", F.struct("n_shingles", "bits").alias("map")))
 
     groups = checkpointed(buckets.select("node").distinct().withColumn("root", F.col("node")))
-    for turn in range(star_rounds + 1):
+    for turn in range(star_rounds + 2):
         roots = broadcast_if_small(groups)
         apart = buckets.join(roots, "node")
-        near = _near_pairs(_star_pairs(apart, turn), maps, percent) if turn < star_rounds else _near_in_buckets(apart, forms, percent)
+        if turn < star_rounds:
+            near = _near_pairs(_star_pairs(apart, turn), maps, percent)
+        else:
+            near = _near_in_buckets(apart, forms, percent, every=turn > star_rounds)
         links = _linked(checkpointed(near), docs, compared, percent)
         ends = links.join(roots.withColumnsRenamed({"node": "a", "root": "a_root"}), "a")
         ends = ends.join(roots.withColumnsRenamed({"node": "b", "root": "b_root"}), "b")
@@ -217,9 +221,11 @@ def _near_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     return met.select("a", "b", "a_map", "b_map").mapInArrow(choose, "a long, b long")
 
 
-def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, block: int = 64) -> DataFrame:
-    """All pairs of nodes in a bucket that are not connected and whose short forms leave a link possible.
+def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, every: bool, block: int = 64) -> DataFrame:
+    """Pairs of nodes in a bucket that are not connected and whose short forms leave a link possible.
 
+    Without `every`, a task leaves out pairs that its earlier ones would connect if all were links. So
+    a large group of near copies gives few pairs for each node, and hardly any are left afterwards.
     A bucket's nodes form blocks, and each two blocks of it meet, so that no task holds a whole
     bucket and no row stands for a single pair.
     """
@@ -232,6 +238,7 @@ def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, block: in
     met = across.select("some", "others").unionAll(blocks.select("nodes", F.lit(None).cast(blocks.schema["nodes"].dataType)))
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Connected()
         for rows in row_groups(batches, 16):
             pairs = set()
             for some, others in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
@@ -241,7 +248,7 @@ def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, block: in
                 for n in some:
                     met = may_share(np.frombuffer(n["short"], np.uint16), forms, percent) & (roots != n["root"])
                     found = nodes[met if others else met & (nodes < n["node"])].tolist()
-                    pairs.update((max(n["node"], other), min(n["node"], other)) for other in found)
+                    pairs.update((max(n["node"], other), min(n["node"], other)) for other in found if every or known.connect(n["node"], other))
             columns = [pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
