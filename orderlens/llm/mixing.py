@@ -54,9 +54,11 @@ def draw_slots(targets: DataFrame, block_words: int, shards: int, seed: int = 0)
     rest = F.round((target / size - passes) * F.col("blocks")).cast("long")
     planned = planned.withColumn("slots", passes * F.col("blocks") + rest).where("slots > 0")
     chunks = planned.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_CHUNK).cast("long"))))
-    # many slots may come from one source, so its chunks are dealt out before they unfold
+    # many slots may come from one source, so its chunks are dealt out before they unfold; with a
+    # number given, Spark does not put the few short rows back into one task
     last = F.least(F.col("first") + _CHUNK, F.col("slots")) - 1
-    slots = chunks.repartition("source", "first").withColumn("slot", F.explode(F.sequence("first", last)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "source", "first").withColumn("slot", F.explode(F.sequence("first", last)))
     drawn = F.floor(F.col("slot") / F.col("blocks"))
     shard = F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.lit(shards))
     return slots.select("source", shard.alias("shard"), "slot", _permuted(F.pmod("slot", "blocks"), F.col("blocks"), drawn, seed).alias("block"))
@@ -104,7 +106,8 @@ def mix_documents(
     overlap = F.least(F.col("start") + F.col("size"), stop) - F.greatest(F.col("start"), begin)
     parts = parts.select("row", "source", "block", overlap.alias("words")).alias("p")
     drawn = draw_slots(targets, block_words, shards, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
-    met = parts.join(drawn.alias("m"), F.expr("p.source <=> m.source and p.block = m.block"))
+    # Spark takes unfolded rows for as few as they came from, and would send all blocks to every executor
+    met = parts.join(drawn.alias("m").hint("merge"), F.expr("p.source <=> m.source and p.block = m.block"))
     taken = met.groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
 
     full = sizes.join(taken, "row", "left").alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))

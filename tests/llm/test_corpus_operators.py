@@ -164,3 +164,12 @@ def test_search_equals_brute_force(spark):
         scores = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:10]
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found if r.query_id < 1000) == sorted(expected)
+
+
+def test_mixing_sends_no_blocks_to_every_executor(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "repeat('word ', 50) as text", "'web' as source")
+    mixed = mix_documents(docs, block_words=10)
+    mixed.collect()
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "block" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
