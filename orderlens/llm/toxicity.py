@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import Remembered, document_columns, filter_texts, row_groups, with_columns
+from orderlens.llm.common import Remembered, checkpointed, document_columns, filter_texts, row_groups, with_columns
 
 _END = "$"  # closes a word; a term that ends with it is a whole word, any other a beginning
 _NOT_LETTER = re.compile(r"[\W\d_]+")
@@ -180,7 +180,8 @@ def learn_toxicity(
     """Fit a model to the texts of `docs` that `labels` (id, toxic) marks with 0 or 1.
 
     Per label, the `texts_per_label` ids with the lowest hashes are the sample, so memory is bounded
-    and reruns agree. Only these texts are read and sent on. Equal texts count once. A text longer
+    and reruns agree. Only these texts are read; terms are counted and found in Spark, so that no text
+    reaches the driver. Equal texts count once. A text longer
     than `stretches` times `chars` characters is represented by so many stretches of that length,
     spread evenly from its beginning to its end. Null texts and other labels take no part. With one
     label only, every text scores the same, under 0.5.
@@ -194,13 +195,12 @@ def learn_toxicity(
     )
     part = F.when(F.length("text") <= stretches * chars, F.col("text")).otherwise(F.array_join(spread, "\n"))
     chosen = narrow.join(F.broadcast(first[0].unionAll(first[1])), "id").select(part.alias("text"), "toxic")
-    sample = sorted({(row["text"], row["toxic"]) for row in chosen.collect()})
-    texts, labels = [text for text, _ in sample], np.array([label for _, label in sample])
-    if len(set(labels.tolist())) < 2:
+    sample = checkpointed(chosen.distinct())
+    if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    terms = _choose_terms(texts, labels)
+    terms = _choose_terms(sample)
     scorer = Scorer(ToxicityModel({(0, term): 1.0 for term in terms}))
-    hits = scorer.hits(texts)
+    hits, labels = _find_terms(sample, terms)
     toxic, clean = (Counter(hit for found, y in zip(hits, labels) if y == label for hit in found) for label in (1, 0))
     for edits, term in {*toxic, *clean, *scorer.model.weights, *((e, t) for t in terms for e in (1, 2))}:
         # an unseen misspelling counts half as much for each edit as the term itself
@@ -212,29 +212,59 @@ def learn_toxicity(
     return scorer.model
 
 
-def _choose_terms(texts: list[str], labels: np.ndarray, least_gain: float = 20.0, least_ratio: float = 8.0, most: int = 2000) -> list[str]:
+def _find_terms(sample: DataFrame, terms: list[str]) -> tuple[list[dict[tuple[int, str], float]], np.ndarray]:
+    """What `Scorer.hits` finds in each text of the sample, and the labels, in order of the texts."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(ToxicityModel({(0, term): 1.0 for term in terms}))
+        for rows in row_groups(batches):
+            hits = scorer.hits(rows.column("text").to_pylist())
+            found = [[{"edits": e, "term": term, "strength": s} for (e, term), s in row.items()] for row in hits]
+            yield with_columns(rows, ["text", "toxic"], hits=pa.array(found, hit_type))
+
+    hit_type = pa.list_(pa.struct([("edits", pa.int32()), ("term", pa.string()), ("strength", pa.float64())]))
+    found = sample.mapInArrow(find, "text string, toxic int, hits array<struct<edits: int, term: string, strength: double>>")
+    rows = found.orderBy("text", "toxic").select("toxic", "hits").collect()
+    return [{(edits, term): strength for edits, term, strength in row["hits"]} for row in rows], np.array([row["toxic"] for row in rows])
+
+
+def _word_pairs(sample: DataFrame) -> DataFrame:
+    """(toxic, before, word): each word with the one before it, once for each label."""
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_groups(batches, 64):
+            pairs = set()
+            for text, label in zip(rows.column("text").to_pylist(), rows.column("toxic").to_pylist()):
+                found = [plain_word(token) + _END for token in text.lower().split()]
+                pairs.update(zip([label] * len(found), ["", *found], found))
+            columns = list(zip(*pairs)) or [[], [], []]
+            arrays = [pa.array(values, kind) for values, kind in zip(columns, (pa.int32(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["toxic", "before", "word"])
+
+    return sample.mapInArrow(pair, "toxic int, before string, word string").distinct()
+
+
+def _choose_terms(sample: DataFrame, least_gain: float = 20.0, least_ratio: float = 8.0, most: int = 2000) -> list[str]:
     """Beginnings of words, and whole words, that occur far more often in toxic texts.
 
     The measure is the log-likelihood ratio of how often a term follows another word each time, so
     that copied texts and passages count once. Of terms that begin alike, the one with the most
     evidence stands for the others; among equals the longest, which errs least.
     """
-    pairs: tuple[set, set] = (set(), set())
-    for text, label in zip(texts, labels):
-        found = [plain_word(token) + _END for token in text.lower().split()]
-        pairs[label].update(zip(["", *found], found))
-    counts = tuple(Counter(word[:end] for _, word in found for end in range(4, min(len(word), 12) + 1)) for found in pairs)
-    totals = [len(found) for found in pairs]
+    pairs = _word_pairs(sample).groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+    pairs = checkpointed(pairs)
+    totals = [total or 0 for total in pairs.agg(F.sum("clean"), F.sum("toxic")).first()]
+    ends = F.sequence(F.lit(4), F.least(F.length("word"), F.lit(12)))
+    beginnings = pairs.where(F.length("word") >= 4).withColumn("term", F.explode(F.transform(ends, lambda end: F.substring("word", F.lit(1), end))))
+    counts = beginnings.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    ratio = (F.col("toxic") + 0.5) / (totals[1] + 1) / ((F.col("clean") + 0.5) / (totals[0] + 1))
     gains = {}
-    for term, toxic in counts[1].items():
-        clean = counts[0][term]
+    for term, clean, toxic in counts.where((F.col("toxic") >= 4) & (ratio >= least_ratio)).collect():
         expected = (toxic + clean) * totals[1] / sum(totals)
-        ratio = (toxic + 0.5) / (totals[1] + 1) / ((clean + 0.5) / (totals[0] + 1))
-        if toxic >= 4 and ratio >= least_ratio:
-            other = clean * math.log(clean / (toxic + clean - expected)) if clean else 0.0
-            gain = 2 * (toxic * math.log(toxic / expected) + other)
-            if gain >= least_gain:
-                gains[term] = gain
+        other = clean * math.log(clean / (toxic + clean - expected)) if clean else 0.0
+        gain = 2 * (toxic * math.log(toxic / expected) + other)
+        if gain >= least_gain:
+            gains[term] = gain
     chosen: list[str] = []
     for term in sorted(gains, key=lambda t: (-gains[t], -len(t), t)):
         if not any(term.startswith(other) or other.startswith(term) for other in chosen):

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +124,18 @@ def test_toxicity_learns_terms_and_reads_context(spark, odd_docs):
     assert learn_toxicity(texts, labels.limit(0)) == learn_toxicity(texts.limit(0), labels) == ToxicityModel()
 
 
+def test_toxicity_learns_without_the_texts_in_the_session(spark):
+    """The insult is made up for the test."""
+    text = "repeat(concat('road', id, if(id % 2 = 1, ' grobnik goes on to the ', ' goes on to the '), 'mill', id, ' '), 600) as text"
+    texts = spark.range(300).selectExpr("id as doc_id", text)
+    tracemalloc.start()
+    model = learn_toxicity(texts, texts.selectExpr("doc_id", "doc_id % 2 as toxic"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert any(term.startswith("grob") for _, term in model.weights)
+    assert peak < 3_000_000  # the texts have 5,000,000 characters
+
+
 def test_toxicity_learns_from_the_end_of_long_texts(spark):
     """The insult is made up for the test."""
     places = [a + b for a in ("north", "south", "upper", "lower", "inner") for b in ("field", "wood", "brook", "stone", "bridge", "hill")]
