@@ -3,14 +3,18 @@
 Per-customer and per-SKU tables come from partially aggregated group-bys, so a hot
 customer or SKU never gathers its lines in one task. Quintile cut points are exact
 quantiles found by distributed selection over the per-customer table, then applied
-as literals. Clustering uses MLlib's distributed k-means.
+as literals. Clustering starts from the centres that MLlib's k-means picks and moves those of all
+starts and all k together, one pass over the products a step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -118,14 +122,65 @@ def scale_features(features: DataFrame, columns: Sequence[str] = FEATURES) -> Da
 Z_COLUMNS = tuple(f"{c}_z" for c in FEATURES)
 
 
-def _fit(points: DataFrame, k: int, seeds: Sequence[int]):
-    best = None
-    for seed in seeds:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features", predictionCol="cluster").fit(points)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+def _fit(points: DataFrame, ks: Sequence[int], seeds: Sequence[int], columns: Sequence[str], steps: int = 100) -> dict[int, tuple[float, np.ndarray]]:
+    """Per k, the lowest squared error of any seed's clustering, and its centres.
+
+    Each step assigns all points to the nearest centres of every clustering still moving, in one pass.
+    """
+    runs = [(k, seed) for k in ks for seed in seeds]
+    start = lambda k, seed: KMeans(k=k, seed=seed, maxIter=0, featuresCol="features").fit(points).clusterCenters()
+    centres = [np.array(start(*run)) for run in runs]
+    costs = [math.inf] * len(runs)
+    moving = list(range(len(runs)))
+    for _ in range(steps):
+        sums = _sums_by_centre(points, {run: centres[run] for run in moving}, columns)
+        for run in list(moving):
+            found = {centre: values for (r, centre), values in sums.items() if r == run}
+            costs[run] = math.fsum(values[0] for values in found.values())
+            moved = centres[run].copy()
+            for centre, (_, count, *total) in found.items():
+                moved[centre] = np.array(total) / count
+            if np.array_equal(moved, centres[run]):
+                moving.remove(run)
+            centres[run] = moved
+        if not moving:
+            break
+    best = {}
+    for (k, _), cost, found in zip(runs, costs, centres):
+        if k not in best or cost < best[k][0]:
+            best[k] = (cost, found)
+    return best
+
+
+def _sums_by_centre(points: DataFrame, centres: dict[int, np.ndarray], columns: Sequence[str]) -> dict[tuple[int, int], list[float]]:
+    """For each run and centre with points nearest to it: their squared error, count and column sums.
+
+    The sums are exact sums of what the tasks found, so their order does not matter.
+    """
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {run: np.zeros((len(found), 2 + len(columns))) for run, found in centres.items()}
+        for batch in batches:
+            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(len(columns))])
+            for run, found in centres.items():
+                away = np.stack([((x - centre) ** 2).sum(axis=1) for centre in found], axis=1)
+                nearest = away.argmin(axis=1)
+                values = [away.min(axis=1), np.ones(len(x)), *x.T]
+                sums[run] += np.stack([np.bincount(nearest, v, len(found)) for v in values], axis=1)
+        rows = [(run, centre, row.tolist()) for run, found in sums.items() for centre, row in enumerate(found) if row[1]]
+        arrays = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.list_(pa.float64())))]
+        yield pa.RecordBatch.from_arrays(arrays, names=["run", "centre", "sums"])
+
+    parts: dict[tuple[int, int], list] = {}
+    for run, centre, sums in points.select(*columns).mapInArrow(add, "run int, centre int, sums array<double>").collect():
+        parts.setdefault((run, centre), []).append(sums)
+    return {key: [math.fsum(values) for values in zip(*found)] for key, found in parts.items()}
+
+
+def _nearest(centres: np.ndarray, columns: Sequence[str]) -> Column:
+    """The number of the centre nearest to a row, the lowest of several."""
+    away = F.array(*(sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(columns, centre)), F.lit(0.0)) for centre in centres))
+    return (F.array_position(away, F.array_min(away)) - 1).cast("int")
 
 
 def _points(scaled: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -142,10 +197,10 @@ def product_clusters(scaled: DataFrame, k: int = 4, seed: int = 42, starts: int
         if distinct < 2:
             return points.select("sku", F.lit(0).alias("cluster"), F.lit(0.0).alias("squared_distance"))
         k = min(k, distinct)
-        model = _fit(points, k, [seed + i for i in range(starts)])
+        _, centres = _fit(points, [k], [seed + i for i in range(starts)], columns)[k]
     finally:
         points.unpersist()
-    assigned = model.transform(points).select("sku", *columns, "cluster")
+    assigned = points.select("sku", *columns, _nearest(centres, columns).alias("cluster"))
     centroids = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"c_{c}") for c in columns])
     number = F.row_number().over(Window.orderBy(F.col(f"c_{columns[0]}"), "cluster")) - 1
     centroids = centroids.withColumn("_number", number.cast("int"))
@@ -163,12 +218,8 @@ def cluster_elbow(scaled: DataFrame, ks: Sequence[int] = range(2, 9), seed: int
     points = _points(scaled, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         distinct = points.select(*columns).distinct().count()
-        rows = []
-        for k in ks:
-            if k > distinct:
-                continue
-            model = _fit(points, k, [seed + i for i in range(starts)])
-            rows.append((int(k), float(model.summary.trainingCost)))
+        fits = _fit(points, [int(k) for k in ks if k <= distinct], [seed + i for i in range(starts)], columns)
+        rows = [(k, float(cost)) for k, (cost, _) in fits.items()]
     finally:
         points.unpersist()
     chosen = elbow_choice(rows)

@@ -89,3 +89,18 @@ def test_rfm_segments_rules(spark):
     scores = spark.createDataFrame(rows, "customer_id BIGINT, r_score INT, f_score INT, m_score INT")
     got = dict((r[0], r[1]) for r in segmentation.rfm_segments(scores).select("customer_id", "segment").collect())
     assert got == {1: "Champions", 2: "Loyal Customers", 3: "At Risk", 4: "New Customers", 5: "Regular Customers"}
+
+
+def test_all_clusterings_move_together(spark):
+    """One pass over the products moves the centres of every k, so passes do not add up over k."""
+    rng = np.random.default_rng(1)
+    rows = [(str(i), *map(float, rng.normal(size=4))) for i in range(300)]
+    scaled = spark.createDataFrame(rows, ["sku", *segmentation.Z_COLUMNS])
+    spark.sparkContext.setJobGroup("elbow", "all clusterings")
+    got = segmentation.cluster_elbow(scaled).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("elbow"))
+    spark.sparkContext.setJobGroup("", "")
+    assert [r.k for r in got] == list(range(2, 9))
+    assert all(a.sse > b.sse for a, b in zip(got, got[1:]))
+    print("jobs", jobs)
+    assert jobs < 250
