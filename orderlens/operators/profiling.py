@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from orderlens.functions.money import mean_amount, percent
+from orderlens.sources.tables import bounded_tasks
 
 
 def simple_type(dt) -> str:
@@ -46,10 +47,13 @@ def profile_missing(df: DataFrame) -> DataFrame:
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows, distinct rows (every column equal, nulls equal) and the difference."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
+    counts = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"))
+    with bounded_tasks(df.sparkSession, df.count()):
+        found = counts.collect()
+    return df.sparkSession.createDataFrame(found, counts.schema)
 
 
 def top_values(df: DataFrame, columns: Sequence[str] | None = None, n: int = 10) -> DataFrame:

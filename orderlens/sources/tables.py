@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,28 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int, most: int = 500_000) -> Iterator[None]:
+    """For steps run inside the block that group whole lines of a table with `rows` rows.
+
+    A grouping task holds its lines in memory, many times larger than in their file. With a fixed
+    number of tasks that memory would grow with the table, so a large table is cut into more: `most`
+    rows each, at about 64 bytes a row in Parquet. The session's own settings return afterwards.
+    """
+    if rows <= most:
+        yield
+        return
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    tasks = max(-(-rows // most), int(before["spark.sql.shuffle.partitions"]))
+    try:
+        for key, value in zip(before, (tasks, 64 * most)):
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the session's shared checkpoint folder.
 

@@ -4,9 +4,12 @@ import datetime as dt
 import hashlib
 import os
 
+import pytest
+
 from orderlens.sources.checksums import file_checksums
 from orderlens.sources.cleaned_store import export_csv, reload_cleaned, write_cleaned
 from orderlens.sources.raw import read_raw_order_lines
+from orderlens.sources.tables import bounded_tasks
 
 # Made-up export text for the test; the quoted field holds an escaped quote and a comma.
 CSV_TEXT = '''Line Index,Order ID,Order Date,Status,Fulfilment,Sales Channel ,ship-service-level,Style,SKU,Category,Size,ASIN,Courier Status,Qty,currency,Amount,ship-city,ship-state,ship-postal-code,ship-country,promotion-ids,B2B,Unnamed: 22,Customer ID,Exported At
@@ -68,3 +71,15 @@ def test_file_checksums_match_hashlib(spark, tmp_path):
     (folder / "_SUCCESS").write_bytes(b"")
     got = {r["file_name"]: (r["size_bytes"], r["md5"]) for r in file_checksums(spark, str(folder)).collect()}
     assert got == {name: (len(data), hashlib.md5(data).hexdigest()) for name, data in blobs.items()}
+
+
+def test_large_tables_are_grouped_by_more_tasks(spark):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+    settings = lambda: [spark.conf.get(name) for name in names]
+    before = settings()
+    with bounded_tasks(spark, rows=500_000):
+        assert settings() == before
+    with pytest.raises(ValueError), bounded_tasks(spark, rows=100_000_001):
+        assert settings() == ["201", "32000000"]
+        raise ValueError
+    assert settings() == before
