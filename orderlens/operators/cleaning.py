@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_decimal, parse_flag, parse_order_date, parse_quantity
 from orderlens.functions.quantiles import exact_quantiles, interpolate, order_statistics, quantile_ranks
 from orderlens.functions.text import UNKNOWN, as_column, standardize_text
-from orderlens.sources.tables import collect_bounded, scratch_dir, staged
+from orderlens.sources.tables import bounded_tasks, collect_bounded, scratch_dir, staged
 
 # Text columns that are upper-cased, stripped and given UNKNOWN when missing.
 TEXT_DIMENSIONS = (
@@ -466,12 +466,15 @@ def clean_order_lines(
     """
     bracket_list = read_brackets(brackets)
     typed = typed_lines(raw, status_map, dedupe_keys)
+    rows_in = None
     if stage:
         # Written once to shared storage: later passes and the returned plan read only
         # the columns they need, nothing is deduplicated twice, and a lost executor
         # costs a re-read rather than a recomputation.
         path = scratch_dir(typed.sparkSession, "typed-lines")
-        typed.write.parquet(path)
+        rows_in = raw.count()
+        with bounded_tasks(typed.sparkSession, rows_in):
+            typed.write.parquet(path)
         typed = typed.sparkSession.read.parquet(path)
     else:
         typed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -504,6 +507,7 @@ def clean_order_lines(
     if "category_extracted" in lines.columns:
         keep.append("category_extracted")
     stats = {
+        "rows_in": rows_in,
         "rows_out": rows,
         "invalid_dates": nulls.get("order_date", 0),
         "invalid_amounts": rows - n_amount,
