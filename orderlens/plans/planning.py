@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import baskets, drivers, stock, warehouse
 from orderlens.plans.cleaned_sql import CLEANED_LINES_SQL as _W
 from orderlens.plans.common import cleaned_lines
-from orderlens.sources.tables import scratch_dir
+from orderlens.sources.tables import bounded_tasks, read_table, scratch_dir
 
 
 def cancellation_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,7 +90,9 @@ SELECT sku, CAST(month AS INTEGER) AS month, avg(units) AS mean_units, CAST(max(
 def sales_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes linked tables of orders, products and order lines, and returns the orders."""
     folder = scratch_dir(spark, "warehouse")
-    warehouse.write_sales_warehouse(cleaned_lines(spark, base_dir), folder)
+    # a line is grouped once for each of its details, so tasks get fewer lines
+    with bounded_tasks(spark, read_table(spark, base_dir, "order_lines").count(), most=100_000):
+        warehouse.write_sales_warehouse(cleaned_lines(spark, base_dir), folder)
     return warehouse.read_warehouse_table(spark, folder, "orders")
 
 
