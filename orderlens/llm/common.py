@@ -78,8 +78,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     set_checkpoint_dir(df.sparkSession)
     written = df.checkpoint()
+    del df  # its shuffle files can go now, unless the caller still holds it
     gc.collect()
-    df.sparkSession._jvm.System.gc()
+    written.sparkSession._jvm.System.gc()
     return written
 
 

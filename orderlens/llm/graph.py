@@ -29,6 +29,13 @@ class Connected:
         return low != high
 
 
+def new_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges (a, b) of one task without those whose ends its earlier ones connect."""
+    known = Connected()
+    for batch in batches:
+        yield batch.filter(pa.array([known.connect(a, b) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())], pa.bool_()))
+
+
 def tied_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The edges (a, b) of one task replaced by one from each node to the least that they connect it to."""
     known = Connected()

@@ -12,16 +12,16 @@ by one; if that is not enough either, it indexes single shingles, the rarest fir
 Documents with equal sets are one node, and only one document of each node is indexed and compared.
 
 Documents already known to be connected need no comparing. So each set that documents share is first
-compared with one of its documents. What remains apart is compared in full, first keeping only pairs
-that connect something new, then, once these are checked, all that are left. A comparison first looks at
-small bit maps of the sets or, where many meet many, at two bytes of each shingle. Both can only
-overstate a similarity, and whole shingles decide.
+compared with one of its documents, a document with one other a turn. What remains apart is compared in
+full, first keeping only pairs that connect something new, then, once these are checked, all that are
+left. A comparison first looks at small bit maps of the sets or, where many meet many, at two bytes of
+each shingle. Both can only overstate a similarity, and whole shingles decide.
 Only the sets of pairs that pass are made again from their texts and moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import broadcast_if_small, checkpointed, document_columns, row_groups, rows_with, with_columns, words
-from orderlens.llm.graph import Connected, connected_components
+from orderlens.llm.graph import Connected, connected_components, new_edges
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 _LAST = np.uint64(1)  # this bit of a signature marks single shingles, which many documents may share
+_FEW = 8  # so many nodes in a bucket are compared pair by pair
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -129,37 +130,37 @@ def link_documents(docs: DataFrame, percent: int = 75, star_rounds: int = 2) ->
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
-            added = {"node": _nodes(sets), "n_shingles": np.array(list(map(len, sets)), np.int64), "short": [short_form(found).tobytes() for found in sets]}
+            added = {"node": _nodes(sets), "n_shingles": np.array(list(map(len, sets)), np.int64), "bits": [bit_map(short_form(found)) for found in sets]}
             yield with_columns(rows, ["doc_id"], **{name: pa.array(values) for name, values in added.items()})
 
-    signed = checkpointed(docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, short binary"))
+    signed = checkpointed(docs.mapInArrow(describe, "doc_id long, node long, n_shingles long, bits binary"))
     members = signed.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = checkpointed(members)
     buckets = _buckets(rows_with(docs, members, "doc_id"), percent)
     compared = checkpointed(buckets.select("node").distinct().join(members, "node"))
-    forms = rows_with(signed, compared, "doc_id").select("node", "n_shingles", "short")
+    maps = checkpointed(rows_with(signed, compared, "doc_id").select("node", F.struct("n_shingles", "bits").alias("map")))
+    crowded = buckets.groupBy("low", "high").agg(F.count("*").alias("n")).where(F.col("n") > _FEW)
+    crowded = buckets.join(crowded, ["low", "high"]).select("node").distinct()
+    forms = checkpointed(_sets_of(crowded, docs, compared, short_form).toDF("node", "short"))
 
-    def shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_groups(batches):
-            bits = [bit_map(np.frombuffer(form, np.uint16)) for form in rows.column("short").to_pylist()]
-            yield with_columns(rows, ["node", "n_shingles"], bits=pa.array(bits, pa.binary()))
-
-    maps = forms.mapInArrow(shrink, "node long, n_shingles long, bits binary")
-    maps = checkpointed(maps.select("node", F.struct("n_shingles", "bits").alias("map")))
-
-    groups = checkpointed(buckets.select("node").distinct().withColumn("root", F.col("node")))
-    for turn in range(star_rounds + 2):
-        roots = broadcast_if_small(groups)
+    def near(roots: DataFrame, turn: int) -> DataFrame:
         apart = buckets.join(roots, "node")
         if turn < star_rounds:
-            near = _near_pairs(_star_pairs(apart, turn), maps, percent)
-        else:
-            near = _near_in_buckets(apart, forms, percent, every=turn > star_rounds)
-        links = _linked(checkpointed(near), docs, compared, percent)
+            return _near_stars(apart, maps, percent, turn)
+        return _near_in_buckets(apart, maps, forms, percent, every=turn > star_rounds)
+
+    def joined(groups: DataFrame, turn: int) -> DataFrame:
+        # what a step has shuffled can go once no name holds its rows, so each turn is a call of its own
+        roots = broadcast_if_small(groups)
+        links = _linked(checkpointed(near(roots, turn)), docs, compared, percent)
         ends = links.join(roots.withColumnsRenamed({"node": "a", "root": "a_root"}), "a")
         ends = ends.join(roots.withColumnsRenamed({"node": "b", "root": "b_root"}), "b")
         merged = connected_components(ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).toDF("root", "to")
-        groups = checkpointed(groups.join(merged, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
+        return checkpointed(groups.join(merged, "root", "left").select("node", F.coalesce("to", "root").alias("root")))
+
+    groups = checkpointed(buckets.select("node").distinct().withColumn("root", F.col("node")))
+    for turn in range(star_rounds + 2):
+        groups = joined(groups, turn)
 
     rooted = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -201,12 +202,17 @@ def _buckets(docs: DataFrame, percent: int, salts: int = 1024) -> DataFrame:
     return checkpointed(shared.select("low", "high", "node").distinct())
 
 
-def _star_pairs(apart: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of one node of each bucket, another one each turn, with those not yet connected to it."""
+def _near_stars(apart: DataFrame, maps: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (a, b) of a node and one that a bucket of it has chosen, others each turn.
+
+    Nodes that are connected already form no pair. Of the chosen nodes to which a link is possible, each
+    node gets one, so that the pairs are no more than the nodes, however many buckets they share.
+    """
     order = F.struct(F.xxhash64(F.lit(turn), "node"), "node", "root")
     chosen = apart.groupBy("low", "high").agg(F.min(order).alias("chosen"))
-    pairs = apart.join(chosen, ["low", "high"]).where("root <> chosen.root")
-    return pairs.select(F.greatest("node", "chosen.node").alias("a"), F.least("node", "chosen.node").alias("b")).distinct()
+    pairs = apart.join(chosen, ["low", "high"]).where("root <> chosen.root").select(F.col("node").alias("a"), F.col("chosen.node").alias("b"))
+    near = _near_pairs(pairs.distinct(), maps, percent)
+    return near.groupBy("a").agg(F.min_by("b", F.struct(F.xxhash64(F.lit(turn), "b"), "b")).alias("b"))
 
 
 def _near_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
@@ -221,17 +227,23 @@ def _near_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     return met.select("a", "b", "a_map", "b_map").mapInArrow(choose, "a long, b long")
 
 
-def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, every: bool, block: int = 64) -> DataFrame:
-    """Pairs of nodes in a bucket that are not connected and whose short forms leave a link possible.
+def _near_in_buckets(apart: DataFrame, maps: DataFrame, forms: DataFrame, percent: int, every: bool, block: int = 64) -> DataFrame:
+    """Pairs of nodes in a bucket that are not connected and that may be linked.
 
     Without `every`, a task leaves out pairs that its earlier ones would connect if all were links. So
     a large group of near copies gives few pairs for each node, and hardly any are left afterwards.
-    A bucket's nodes form blocks, and each two blocks of it meet, so that no task holds a whole
-    bucket and no row stands for a single pair.
+    Where few nodes share a bucket, their pairs are formed and their bit maps compared. The nodes of
+    other buckets form blocks with their short forms, and each two blocks of a bucket meet, so that no
+    task holds a whole bucket and no row stands for a single pair.
     """
     several = apart.groupBy("low", "high").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"]).join(forms.select("node", "short"), "node")
-    nodes = nodes.withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + n div {block})"))
+    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"])
+    few = nodes.where(F.col("n") <= _FEW).select("low", "high", "node", "root")
+    pairs = few.toDF("low", "high", "a", "a_root").join(few.toDF("low", "high", "b", "b_root"), ["low", "high"])
+    pairs = _near_pairs(pairs.where("a > b and a_root <> b_root").select("a", "b").distinct(), maps, percent)
+    pairs = pairs if every else pairs.mapInArrow(new_edges, "a long, b long")
+
+    nodes = nodes.where(F.col("n") > _FEW).join(forms, "node").withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + n div {block})"))
     blocks = nodes.groupBy("low", "high", "part", "n").agg(F.collect_list(F.struct("node", "root", "short")).alias("nodes"))
     large = blocks.where(f"n >= {block}").select("low", "high", "part", "nodes")
     across = large.toDF("low", "high", "a", "some").join(large.toDF("low", "high", "b", "others"), ["low", "high"]).where("a < b")
@@ -252,21 +264,27 @@ def _near_in_buckets(apart: DataFrame, forms: DataFrame, percent: int, every: bo
             columns = [pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
-    return met.mapInArrow(choose, "a long, b long").distinct()
+    return pairs.unionAll(met.mapInArrow(choose, "a long, b long")).distinct()
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar; `members` has the doc_id of one document per node."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _sets_of(nodes: DataFrame, docs: DataFrame, members: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(node, shingles): a form of the sets of some nodes, made again from the texts; `members` has the
+    doc_id of one document per node."""
     texts = rows_with(docs, checkpointed(rows_with(members, nodes, "node")), "doc_id")
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
-            whole = pa.array([found.tobytes() for found in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), whole], names=["node", "shingles"])
+            formed = pa.array([form(found).tobytes() for found in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets)), formed], names=["node", "shingles"])
 
-    sets = checkpointed(texts.select("text").mapInArrow(gather, "node long, shingles binary"))
+    return texts.select("text").mapInArrow(gather, "node long, shingles binary")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar; `members` has the doc_id of one document per node."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = checkpointed(_sets_of(nodes, docs, members, np.asarray))
     met = pairs.join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,7 +325,8 @@ def _unpacked(row: dict) -> tuple[int, np.ndarray]:
 def perhaps_similar(size: int, bits: np.ndarray, other_size: int, other_bits: np.ndarray, percent: int) -> bool:
     """False only if two sets cannot have a similarity of `percent`, given their sizes and bit maps.
 
-    A larger map folds onto a smaller one. The marks of both are no more than their union has members.
+    A larger map folds onto a smaller one. Shared members have shared marks, but for those that fall on
+    the mark of another, of which neither set has more than members without a mark of their own.
     """
     if 100 * min(size, other_size) < percent * max(size, other_size):
         return False
@@ -315,8 +334,9 @@ def perhaps_similar(size: int, bits: np.ndarray, other_size: int, other_bits: np
         bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
     while len(other_bits) > len(bits):
         other_bits = other_bits[: len(other_bits) // 2] | other_bits[len(other_bits) // 2 :]
-    union = int(np.bitwise_count(bits | other_bits).sum())
-    return 100 * (size + other_size - union) >= percent * union
+    marks, other_marks, both = (int(np.bitwise_count(found).sum()) for found in (bits, other_bits, bits & other_bits))
+    shared = both + min(size - marks, other_size - other_marks)
+    return 100 * shared >= percent * (size + other_size - shared)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:

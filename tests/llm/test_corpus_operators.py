@@ -12,7 +12,7 @@ from corpus_pipeline import packed_sequences
 from orderlens.llm.graph import connected_components
 from orderlens.llm.mixing import mix_documents, repeat_documents
 from orderlens.llm.packing import best_fit, pack, token_pieces
-from orderlens.llm.shingle_join import bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
+from orderlens.llm.shingle_join import _near_stars, bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
 from orderlens.llm.vector_search import integer_vectors, search
 
 
@@ -75,6 +75,22 @@ def test_similar_sets_share_a_signature_whatever_is_common():
     assert tried > 500
 
 
+def test_bit_maps_tell_half_similar_sets_apart():
+    values = np.unique(np.random.default_rng(2).integers(0, 2**64, 625, dtype=np.uint64))
+    sets = [values[:500], values[125:]]
+    maps = [np.frombuffer(bit_map(short_form(found)), np.uint8) for found in sets]
+    assert not perhaps_similar(500, maps[0], 500, maps[1], 75)
+
+
+def test_each_node_is_compared_with_one_other_a_turn(spark):
+    """Near copies share many buckets, each with another choice."""
+    form = np.arange(100, dtype=np.uint16)
+    maps = spark.createDataFrame([(node, (100, bit_map(form))) for node in range(40)], "node long, map struct<n_shingles: int, bits: binary>")
+    rows = [(low, low + 1, node, node) for low in range(30) for node in range(40) if (node * 7 + low * 11) % 3]
+    pairs = _near_stars(spark.createDataFrame(rows, "low long, high long, node long, root long"), maps, 75, 0).collect()
+    assert len({pair.a for pair in pairs}) == len(pairs) >= 37
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (41, 50), (60, 60)] + [(100, i) for i in range(101, 140)]
     nodes = {n for a, b in edges if a != b for n in (a, b)}
