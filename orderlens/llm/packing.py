@@ -11,7 +11,7 @@ import array
 import functools
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,9 @@ _RARE_SPACE = re.compile(r"[\0\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u
 
 
 @functools.cache
-def _chunk_ids(path: str) -> Remembered:
-    """Ids of chunks. Plain Latin ones are merged by `tiktoken`, which is faster, from the same
-    vocabulary; other scripts and special strings go through the tokenizer itself."""
+def _chunk_encoder(path: str) -> Callable[[list[str]], Iterator[bytes]]:
+    """A function for the ids of chunks. Plain Latin ones are merged by `tiktoken`, which is faster, from
+    the same vocabulary; other scripts and special strings go through the tokenizer itself."""
     tokenizer = load_tokenizer(path)
     merger = _fast_merger(path)
 
@@ -42,7 +42,13 @@ def _chunk_ids(path: str) -> Remembered:
         for chunk, fast in zip(chunks, plain):
             yield array.array("I", merger.encode_ordinary(chunk) if fast else next(slow).ids).tobytes()
 
-    return Remembered(encode, entries=200_000)
+    return encode
+
+
+def chunk_ids(path: str) -> Remembered:
+    """The ids of chunks by the tokenizer in the file `path`. Each task has its own, so that a worker
+    process keeps no chunks after the task, when it may do other work."""
+    return Remembered(_chunk_encoder(path), entries=200_000)
 
 
 def _fast_merger(path: str) -> tiktoken.Encoding | None:
@@ -65,13 +71,13 @@ def _fast_merger(path: str) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def encode_texts(texts: list[str], tokenizer_path: str) -> list[bytes]:
+def encode_texts(texts: list[str], known: Remembered) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit numbers.
 
     For byte-level BPE without a normalizer, where a lone space opens the next token: the ids of
-    the chunks between such spaces, joined, are the ids of the text.
+    the chunks between such spaces, joined, are the ids of the text. `known` comes from `chunk_ids`.
     """
-    return [b"".join(ids) for ids in _chunk_ids(tokenizer_path).values([_chunks(text) for text in texts])]
+    return [b"".join(ids) for ids in known.values([_chunks(text) for text in texts])]
 
 
 def _chunks(text: str) -> list[str]:
@@ -94,10 +100,11 @@ def token_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = chunk_ids(tokenizer_path)
         for rows in row_groups(batches):
             pieces = []
             texts = rows.column("text").to_pylist()
-            for row, ids in enumerate(encode_texts([text or "" for text in texts], tokenizer_path)):
+            for row, ids in enumerate(encode_texts([text or "" for text in texts], known)):
                 ids += end
                 total = len(ids) // 4
                 start, stop, piece = 0, (total - 1) % capacity + 1, 0

@@ -127,7 +127,7 @@ class Scorer:
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.automaton = LexiconAutomaton({term for _, term in model.weights})
-        self.found = Remembered(lambda tokens: map(self._find, tokens), entries=500_000)
+        self.found = Remembered(lambda tokens: map(self._find, tokens), entries=100_000)
 
     def _find(self, token: str) -> tuple[int, str] | None:
         word = plain_word(token)

@@ -11,7 +11,7 @@ import pytest
 from corpus_pipeline import packed_sequences
 from orderlens.llm.graph import connected_components
 from orderlens.llm.mixing import mix_documents, repeat_documents
-from orderlens.llm.packing import best_fit, pack, token_pieces
+from orderlens.llm.packing import best_fit, chunk_ids, encode_texts, pack, token_pieces
 from orderlens.llm.shingle_join import _near_stars, bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
 from orderlens.llm.vector_search import integer_vectors, search
 
@@ -99,6 +99,13 @@ def test_connected_components(spark):
     assert len(found) == len(nodes)
 
 
+def test_chunks_are_not_kept_from_one_task_to_the_next():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    first = chunk_ids(path)
+    encode_texts(["some words to remember"], first)
+    assert first.known and not chunk_ids(path).known
+
+
 def test_packing_round_trip(spark):
     """Ids read back from the sequences are the tokenizer's."""
     from tokenizers import Tokenizer
