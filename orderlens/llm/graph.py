@@ -36,6 +36,22 @@ def new_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array([known.connect(a, b) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())], pa.bool_()))
 
 
+def connecting_edges(edges: DataFrame, edges_a_task: int = 200_000) -> DataFrame:
+    """Edges (a, b) that connect the same nodes as the given ones, without most that close a circle.
+
+    Each task leaves out what its earlier edges connect. Many tasks would keep an edge a node each, so
+    the edges left meet in fewer tasks, until that no longer halves them.
+    """
+    edges = checkpointed(edges)
+    count = edges.count()
+    while True:
+        before, tasks = count, 1 + count // edges_a_task
+        edges = checkpointed(edges.coalesce(tasks).mapInArrow(new_edges, "a long, b long"))
+        count = edges.count()
+        if tasks == 1 or 2 * count > before:
+            return edges
+
+
 def tied_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The edges (a, b) of one task replaced by one from each node to the least that they connect it to."""
     known = Connected()

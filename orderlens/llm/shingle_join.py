@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import broadcast_if_small, checkpointed, document_columns, row_groups, rows_with, with_columns, words
-from orderlens.llm.graph import Connected, connected_components, new_edges
+from orderlens.llm.graph import Connected, connected_components, connecting_edges, new_edges
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -230,24 +230,28 @@ def _near_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
 def _near_in_buckets(apart: DataFrame, maps: DataFrame, forms: DataFrame, percent: int, every: bool, block: int = 64) -> DataFrame:
     """Pairs of nodes in a bucket that are not connected and that may be linked.
 
-    Without `every`, a task leaves out pairs that its earlier ones would connect if all were links. So
-    a large group of near copies gives few pairs for each node, and hardly any are left afterwards.
+    Without `every`, pairs are left out that others would connect if all were links. So a large group of
+    near copies gives few pairs for each node, and hardly any are left afterwards.
     Where few nodes share a bucket, their pairs are formed and their bit maps compared. The nodes of
-    other buckets form blocks with their short forms, and each two blocks of a bucket meet, so that no
-    task holds a whole bucket and no row stands for a single pair.
+    other buckets form blocks with their short forms, and blocks of a bucket meet, so that no task holds
+    a whole bucket and no row stands for a single pair. Most nodes of a large bucket are connected by
+    now; these have blocks of their own, which only meet those of the other nodes.
     """
-    several = apart.groupBy("low", "high").agg(F.count("*").alias("n"), F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    nodes = apart.join(several.select("low", "high", "n"), ["low", "high"])
+    roots = apart.groupBy("low", "high", "root").agg(F.count("*").alias("n"))
+    several = roots.groupBy("low", "high").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("main"))
+    nodes = apart.join(several.where("most < n"), ["low", "high"])
     few = nodes.where(F.col("n") <= _FEW).select("low", "high", "node", "root")
     pairs = few.toDF("low", "high", "a", "a_root").join(few.toDF("low", "high", "b", "b_root"), ["low", "high"])
     pairs = _near_pairs(pairs.where("a > b and a_root <> b_root").select("a", "b").distinct(), maps, percent)
     pairs = pairs if every else pairs.mapInArrow(new_edges, "a long, b long")
 
-    nodes = nodes.where(F.col("n") > _FEW).join(forms, "node").withColumn("part", F.expr(f"pmod(xxhash64(node), 1 + n div {block})"))
-    blocks = nodes.groupBy("low", "high", "part", "n").agg(F.collect_list(F.struct("node", "root", "short")).alias("nodes"))
-    large = blocks.where(f"n >= {block}").select("low", "high", "part", "nodes")
-    across = large.toDF("low", "high", "a", "some").join(large.toDF("low", "high", "b", "others"), ["low", "high"]).where("a < b")
-    met = across.select("some", "others").unionAll(blocks.select("nodes", F.lit(None).cast(blocks.schema["nodes"].dataType)))
+    # part 0 and above: nodes outside the bucket's largest connected group; below: that group
+    part = F.expr(f"if(root = main, -1 - pmod(xxhash64(node), 1 + most div {block}), pmod(xxhash64(node), 1 + (n - most) div {block}))")
+    nodes = nodes.where(F.col("n") > _FEW).join(forms, "node").withColumn("part", part)
+    blocks = nodes.groupBy("low", "high", "part").agg(F.collect_list(F.struct("node", "root", "short")).alias("nodes"))
+    some = blocks.where("part >= 0").toDF("low", "high", "a", "some")
+    met = some.join(blocks.toDF("low", "high", "b", "others"), ["low", "high"]).where("a >= b")
+    met = met.select("some", F.when(F.col("a") > F.col("b"), F.col("others")))
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Connected()
@@ -264,7 +268,8 @@ def _near_in_buckets(apart: DataFrame, maps: DataFrame, forms: DataFrame, percen
             columns = [pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
-    return pairs.unionAll(met.mapInArrow(choose, "a long, b long")).distinct()
+    pairs = pairs.unionAll(met.mapInArrow(choose, "a long, b long")).distinct()
+    return pairs if every else connecting_edges(pairs)
 
 
 def _sets_of(nodes: DataFrame, docs: DataFrame, members: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

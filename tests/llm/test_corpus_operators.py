@@ -12,7 +12,7 @@ from corpus_pipeline import packed_sequences
 from orderlens.llm.graph import connected_components
 from orderlens.llm.mixing import mix_documents, repeat_documents
 from orderlens.llm.packing import best_fit, chunk_ids, encode_texts, pack, token_pieces
-from orderlens.llm.shingle_join import _near_stars, bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
+from orderlens.llm.shingle_join import _mixed, _near_in_buckets, _near_stars, bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
 from orderlens.llm.vector_search import integer_vectors, search
 
 
@@ -196,3 +196,22 @@ def test_mixing_sends_no_blocks_to_every_executor(spark):
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "block" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_near_copies_in_a_bucket_give_a_pair_each(spark):
+    """However many tasks compare them, a large group gives no more pairs than it has nodes."""
+    form = short_form(_mixed(np.arange(200, dtype=np.uint64))).tobytes()
+    nodes = [(1, 300, n, 1 if n <= 100 else n) for n in range(1, 301)]
+    apart = spark.createDataFrame(nodes, "low long, high long, node long, root long")
+    forms = spark.createDataFrame([(n, form) for _, _, n, _ in nodes], "node long, short binary")
+    maps = spark.createDataFrame([], "node long, map struct<n_shingles: long, bits: binary>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        some = _near_in_buckets(apart, maps, forms, 75, every=False, block=8).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(some) <= 299
+    links = some + [(n, 1) for n in range(2, 101)]
+    assert {root for _, root in connected_components(spark.createDataFrame(links, "a long, b long")).collect()} == {1}
+    every = {tuple(pair) for pair in _near_in_buckets(apart, maps, forms, 75, every=True, block=8).collect()}
+    assert every == {(a, b) for a in range(101, 301) for b in range(1, a)}

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from orderlens.llm.graph import connected_components
+from orderlens.llm.graph import connected_components, connecting_edges
 
 
 @pytest.mark.parametrize("edges_a_task", [40, 100_000])
@@ -30,3 +30,11 @@ def test_components_equal_a_search(spark, edges_a_task):
     assert len(found) == len({r.node for r in found})
     assert {r.node: r.root for r in found} == {node: root for node, root in expected.items() if len(near[node] - {node})}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_edges_of_many_tasks_shrink_to_one_forest(spark):
+    numbers = spark.range(60)
+    pairs = numbers.toDF("a").join(numbers.toDF("b")).where("a > b and a % 2 = b % 2").repartition(16)
+    kept = connecting_edges(pairs)
+    assert kept.count() == 58
+    assert {root for _, root in connected_components(kept).collect()} == {0, 1}
