@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import customers, forecasting, segmentation
 from orderlens.plans.cleaned_sql import CLEANED_LINES_SQL as _W
 from orderlens.plans.common import cleaned_lines
+from orderlens.sources.tables import staged
 
 # --- customers -------------------------------------------------------------------
 
@@ -104,7 +105,8 @@ def product_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segmentation.scale_features(segmentation.product_features(cleaned_lines(spark, base_dir)))
+    # scaling and clustering read the products many times, so the lines are grouped once
+    return segmentation.scale_features(staged(product_features(spark, base_dir), "product-features"))
 
 
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,6 +35,11 @@ def test_clusters_are_a_local_optimum(spark, odd_dir):
     assert got["squared_distance"].sum() <= 1.1 * best + 1e-9
 
 
+def test_order_lines_are_grouped_once_for_clustering(spark, odd_dir):
+    for result in (segments.scale_features(spark, odd_dir), segments.product_clusters(spark, odd_dir)):
+        assert result.inputFiles() and not any("order_lines" in file for file in result.inputFiles())
+
+
 def test_elbow_marks_exactly_one_k(spark, odd_dir):
     got = segments.cluster_elbow(spark, odd_dir).toPandas()
     assert list(got["k"]) == list(range(2, 9))
