@@ -21,11 +21,13 @@ Only the sets of pairs that pass are made again from their texts and moved.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -175,17 +177,33 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(found.tobytes()) for found in sets], np.uint64).view(np.int64)
 
 
-def _buckets(docs: DataFrame, percent: int, salts: int = 1024) -> DataFrame:
+def _buckets(docs: DataFrame, percent: int, salts: int = 1024, passes: int = 2) -> DataFrame:
     """(low, high, node): the nodes that share a signature.
 
     Signatures whose nodes have the same least and greatest member are one bucket, named for these.
+    All signatures take more room than anything else here, and most occur once. So they are shuffled in
+    `passes` parts, each made from the texts anew and gone from the disks before the next.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    single = "signature & 1 = 1"
+    # the parts are not given names, which would keep their shuffle files
+    met = [checkpointed(_met_signatures(docs, common, percent, salts, part, passes)) for part in range(passes)]
+    met = functools.reduce(DataFrame.unionAll, met)
+    singles = met.where(single)
+    ends = singles.groupBy("signature").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    shared = met.where(f"not ({single})").unionByName(singles.select("signature", "node").join(ends, "signature"))
+    return checkpointed(shared.select("low", "high", "node").distinct())
+
+
+def _met_signatures(docs: DataFrame, common: Broadcast, percent: int, salts: int, part: int, passes: int) -> DataFrame:
+    """(signature, node, low, high): of one part of all signatures those that several nodes may share,
+    with the least and greatest node found so far."""
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_groups(batches):
             sets = shingle_sets(rows.column("text").to_pylist())
             found = [signatures(shingles, *common.value, percent) for shingles in sets]
+            found = [values[(values >> _LAST) % np.uint64(passes) == part] for values in found]
             nodes = np.repeat(_nodes(sets), list(map(len, found)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(nodes)], names=["signature", "node"])
 
@@ -195,11 +213,7 @@ def _buckets(docs: DataFrame, percent: int, salts: int = 1024) -> DataFrame:
     single = "signature & 1 = 1"
     together = Window.partitionBy("signature", F.expr(f"if({single}, pmod(node, {salts}), 0)"))
     ends = entries.withColumns({"low": F.min("node").over(together), "high": F.max("node").over(together)})
-    met = checkpointed(ends.where(f"low < high or {single}"))
-    singles = met.where(single)
-    ends = singles.groupBy("signature").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    shared = met.where(f"not ({single})").unionByName(singles.select("signature", "node").join(ends, "signature"))
-    return checkpointed(shared.select("low", "high", "node").distinct())
+    return ends.where(f"low < high or {single}")
 
 
 def _near_stars(apart: DataFrame, maps: DataFrame, percent: int, turn: int) -> DataFrame:

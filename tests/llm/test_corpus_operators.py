@@ -12,7 +12,7 @@ from corpus_pipeline import packed_sequences
 from orderlens.llm.graph import connected_components
 from orderlens.llm.mixing import mix_documents, repeat_documents
 from orderlens.llm.packing import best_fit, chunk_ids, encode_texts, pack, token_pieces
-from orderlens.llm.shingle_join import _mixed, _near_in_buckets, _near_stars, bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
+from orderlens.llm.shingle_join import _met_signatures, _mixed, _near_in_buckets, _near_stars, bit_map, keep_one_of_each, link_documents, may_share, perhaps_similar, short_form, signatures, similar
 from orderlens.llm.vector_search import integer_vectors, search
 
 
@@ -215,3 +215,11 @@ def test_near_copies_in_a_bucket_give_a_pair_each(spark):
     assert {root for _, root in connected_components(spark.createDataFrame(links, "a long, b long")).collect()} == {1}
     every = {tuple(pair) for pair in _near_in_buckets(apart, maps, forms, 75, every=True, block=8).collect()}
     assert every == {(a, b) for a in range(101, 301) for b in range(1, a)}
+
+
+def test_signatures_are_shuffled_in_parts_of_similar_size(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{i}-{j}" for j in range(300)) + f" {copy}",) for i in range(20) for copy in "ab"], "text string")
+    common = spark.sparkContext.broadcast((np.empty(0, np.uint64), np.empty(0, np.int64)))
+    whole, *parts = [{tuple(r) for r in _met_signatures(docs, common, 75, 8, part, passes).collect()} for part, passes in [(0, 1), (0, 2), (1, 2)]]
+    assert whole == parts[0] | parts[1] and not parts[0] & parts[1]
+    assert max(map(len, parts)) < 0.6 * len(whole)
