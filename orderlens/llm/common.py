@@ -34,8 +34,20 @@ def with_columns(batch: pa.RecordBatch, keep: list[str], **added: pa.Array) -> p
     return pa.RecordBatch.from_arrays([*arrays, *added.values()], names=[*keep, *added])
 
 
+def send_few_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session send Python workers at most `rows` rows at a time.
+
+    By default these are 10,000, whatever their length, and an executor holds the texts of a batch
+    several times for each of its tasks. Spark reads the setting when a result is computed, so it stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def document_columns(docs: DataFrame, *names: str) -> DataFrame:
     """Only the named columns, so that other columns never reach a worker or clash with results."""
+    send_few_texts(docs.sparkSession)
     return docs.select(*(docs[name] for name in names))
 
 
@@ -64,6 +76,7 @@ def filter_texts(docs: DataFrame, keep: Callable[[list], list[bool]]) -> DataFra
         for rows in row_groups(batches):
             yield rows.filter(pa.array(keep(rows.column("text").to_pylist()), pa.bool_()))
 
+    send_few_texts(docs.sparkSession)
     return docs.mapInArrow(choose, docs.schema)
 
 

@@ -6,9 +6,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import packed_sequences
+from orderlens.llm.common import document_columns
 from orderlens.llm.graph import connected_components
 from orderlens.llm.mixing import mix_documents, repeat_documents
 from orderlens.llm.packing import best_fit, chunk_ids, encode_texts, pack, token_pieces
@@ -223,3 +225,15 @@ def test_signatures_are_shuffled_in_parts_of_similar_size(spark):
     whole, *parts = [{tuple(r) for r in _met_signatures(docs, common, 75, 8, part, passes).collect()} for part, passes in [(0, 1), (0, 2), (1, 2)]]
     assert whole == parts[0] | parts[1] and not parts[0] & parts[1]
     assert max(map(len, parts)) < 0.6 * len(whole)
+
+
+def test_workers_get_few_texts_at_a_time(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, 10_000)
+        docs = document_columns(spark.range(3000).selectExpr("id as doc_id", "'a b' as text").coalesce(1), "text")
+        sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n long")
+        assert [r.n for r in sizes.collect()] == [1000, 1000, 1000]
+    finally:
+        spark.conf.set(key, before)
